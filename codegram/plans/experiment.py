@@ -75,11 +75,11 @@ def train_select_order(
         marked, "n int, eval_ngrams long, vocab_size long, perplexity double, is_best boolean"
     )
     counts = ng.ngram_counts(train, [best_n])
-    trained = ms.Model(counts, ng.context_counts(counts), vocab, perplexity)
+    trained = ms.Model(counts, None, vocab, perplexity)
     model_dir = f"{run_dir}/model"
-    ms.save_model(trained, model_dir)
+    observed = ms.save_model(trained, model_dir)
     reloaded = ms.load_model(spark, model_dir)
-    ms.verify_reload(trained, reloaded)
+    ms.verify_reload(observed, reloaded)
     return TrainedRun(run_dir, splits, reloaded.perplexity, reloaded, best_n, int(vocab_size))
 
 

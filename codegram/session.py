@@ -76,3 +76,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df, path: str):
+    """Write ``df`` as Parquet at ``path`` and return it read back.
+
+    Cuts lineage like a checkpoint, but the result's size statistics come
+    from the files, so plans built on it in a loop do not inherit (and
+    multiply) the estimates of earlier rounds.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

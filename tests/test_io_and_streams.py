@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from codegram.sources import csv_io, reports
@@ -65,9 +67,13 @@ def test_model_reload_matches(spark):
     perp = spark.createDataFrame([(3, 3, 3, 2.0, True)], "n int, eval_ngrams long, vocab_size long, perplexity double, is_best boolean")
     model = ms.Model(counts, ng.context_counts(counts), ng.vocabulary(corpus), perp)
     path = tempfile.mkdtemp(prefix="model-") + "/m"
-    ms.save_model(model, path)
+    observed = ms.save_model(model, path)
     back = ms.load_model(spark, path)
-    ms.verify_reload(model, back)
+    ms.verify_reload(observed, back)
+    assert observed["ngram_counts"][0] == 5
+    tampered = ms.Model(back.ngram_counts.limit(3), back.context_counts, back.vocabulary, back.perplexity)
+    with pytest.raises(AssertionError):
+        ms.verify_reload(observed, tampered)
     assert back.best_n() == 3
 
 
