@@ -62,6 +62,42 @@ def java_revisions(files: DataFrame, *columns: str) -> DataFrame:
     return rv.distinct_revisions(java.select("rev_id", "source", *columns), "source", *columns)
 
 
+def extraction_rejects(files: DataFrame) -> DataFrame:
+    """(rev_id, repo_ord, repo, commit_hash, file_path, source_chars, reason) per rejected revision.
+
+    The Java revisions with source that the scanner could not split into
+    methods (unterminated literal or comment, unbalanced brackets, no type
+    declaration, nesting too deep), each once, with the scanner's reason.
+    """
+    revs = java_revisions(files, "repo_ord", "repo", "commit_hash", "file_path")
+    found = extract_methods(revs.select("rev_id", "source")).where(F.col("error").isNotNull())
+    meta = revs.select("rev_id", "repo_ord", "repo", "commit_hash", "file_path", F.length("source").alias("source_chars"))
+    return found.select("rev_id", F.col("error").alias("reason")).join(meta, "rev_id").select(
+        "rev_id", "repo_ord", "repo", "commit_hash", "file_path", "source_chars", "reason"
+    )
+
+
+def rejects_per_repo(files: DataFrame, rejects: DataFrame) -> DataFrame:
+    """(repo_ord, repo, java_revisions, rejected, reason, revisions) per repository and reason.
+
+    ``java_revisions`` and ``rejected`` are the repository's totals, repeated
+    on each of its reason rows, so a reader sees each reason's share.
+    """
+    java = rv.filter_java_files(files).groupBy("repo_ord").agg(F.count(F.lit(1)).alias("java_revisions"))
+    by_reason = rejects.groupBy("repo_ord", "reason").agg(
+        F.any_value("repo").alias("repo"), F.count(F.lit(1)).alias("revisions")
+    )
+    totals = by_reason.groupBy("repo_ord").agg(F.sum("revisions").alias("rejected"))
+    return by_reason.join(totals, "repo_ord").join(java, "repo_ord", "left").select(
+        "repo_ord",
+        "repo",
+        F.coalesce("java_revisions", F.lit(0)).cast("long").alias("java_revisions"),
+        F.col("rejected").cast("long").alias("rejected"),
+        "reason",
+        F.col("revisions").cast("long").alias("revisions"),
+    )
+
+
 def extraction_counts(files: DataFrame, extracted: DataFrame) -> DataFrame:
     """Methods found per revision, per repository and overall; zeros included.
 

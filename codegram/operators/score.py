@@ -80,16 +80,21 @@ def sweep_heldout(
     tokens_col: str = "tokens",
     split_col: str = "split",
     exact_keys: bool = False,
+    scored_split: str = "eval",
 ) -> DataFrame:
-    """(n, eval_ngrams, vocab_size, perplexity): train on 'train', score 'eval'.
+    """(n, eval_ngrams, vocab_size, perplexity): train on 'train', score ``scored_split``.
 
-    Orders without eval n-grams get +infinity.
+    ``scored_split`` is 'eval' for order selection and 'test' for the final
+    held-out check of the chosen order.  Orders without scored n-grams get
+    +infinity.
     """
     orders = list(orders)
     _check_params(k, vocab_size)
-    rows = corpus_splits.where(F.col(split_col).isin("train", "eval")).select(
+    if scored_split == "train":
+        raise ValueError("the scored split must differ from the training split")
+    rows = corpus_splits.where(F.col(split_col).isin("train", scored_split)).select(
         (F.col(split_col) == "train").cast("long").alias("_tr"),
-        (F.col(split_col) == "eval").cast("long").alias("_ev"),
+        (F.col(split_col) == scored_split).cast("long").alias("_ev"),
         F.col(tokens_col),
     )
     grams = _keyed_grams(rows, orders, tokens_col, ["_tr", "_ev"], exact_keys)

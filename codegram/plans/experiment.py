@@ -125,3 +125,22 @@ def completion_records(run: TrainedRun, done: Completions, k: float = score.SMOO
             "predicted_probability",
         )
     )
+
+
+def test_perplexity(run: TrainedRun, k: float = score.SMOOTHING) -> DataFrame:
+    """(n, eval_perplexity, test_ngrams, vocab_size, test_perplexity) of the chosen order.
+
+    The final held-out check: the chosen order, still trained on the train
+    split alone (it is not refitted on train plus eval), scored on the test
+    split that took no part in choosing it.  One plan over train and test
+    rows of that single order, aggregated like the selection sweep.
+    """
+    tested = score.sweep_heldout(run.splits, run.vocab_size, [run.best_n], k, scored_split="test")
+    chosen = run.sweep.where(F.col("is_best")).select("n", F.col("perplexity").alias("eval_perplexity"))
+    return chosen.join(F.broadcast(tested), "n").select(
+        "n",
+        "eval_perplexity",
+        F.col("eval_ngrams").alias("test_ngrams"),
+        "vocab_size",
+        F.col("perplexity").alias("test_perplexity"),
+    )

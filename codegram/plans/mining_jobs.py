@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from codegram.operators import mine as mn
 from codegram.operators import revisions as rv
 from codegram.operators.tokens import spread
-from codegram.session import new_run_dir
+from codegram.session import new_run_dir, work_root
 from codegram.sources import csv_io
 from codegram.sources.tables import read_commit_files, read_commits, read_manifest, read_methods
 
@@ -91,6 +91,19 @@ def extraction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mn.extraction_counts(files, extracted)
 
 
+def extraction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(rev_id, repo_ord, repo, commit_hash, file_path, source_chars, reason) per rejected Java revision."""
+    return mn.extraction_rejects(_files(spark, tables_dir))
+
+
+def extraction_rejects_per_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(repo_ord, repo, java_revisions, rejected, reason, revisions): rejects per repository and reason."""
+    work_root(spark)
+    files = _files(spark, tables_dir)
+    rejects = mn.extraction_rejects(files).checkpoint(eager=True)
+    return mn.rejects_per_repo(files, rejects)
+
+
 def mine_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Method table of the first 20 repositories' master history, written as CSV and parquet."""
     run = new_run_dir(spark, "mined")

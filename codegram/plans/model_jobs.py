@@ -88,6 +88,20 @@ def generate_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.complete(_token_run(spark, tables_dir)).steps
 
 
+def test_split_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(n, eval_perplexity, test_ngrams, vocab_size, test_perplexity) of the chosen order."""
+    return ex.test_perplexity(_token_run(spark, tables_dir))
+
+
+def completion_token_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(n, prompts, steps, matched_steps, accuracy): completion steps equal to the ground truth."""
+    run = _token_run(spark, tables_dir)
+    done = ex.complete(run)
+    return gen.completion_accuracy(done.steps, done.prompts).select(
+        F.lit(run.best_n).cast("int").alias("n"), "*"
+    )
+
+
 def last_ngram_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(test_index, predicted_ngram, predicted_probability), unrescaled."""
     run = _token_run(spark, tables_dir)

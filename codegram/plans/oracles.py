@@ -83,6 +83,22 @@ SAVE_AND_RELOAD_MODEL = SWEEP + "\nSELECT n, perplexity, is_best FROM sweep"
 
 BEST_ORDER = SWEEP + "\nSELECT n, perplexity FROM sweep WHERE is_best"
 
+TEST_SPLIT_PERPLEXITY = SWEEP + """,
+best AS (SELECT n, perplexity FROM sweep WHERE is_best),
+tested AS (
+  SELECT g.n, ln((coalesce(c.c, 0) + 1.0) / (coalesce(x.cc, 0) + (SELECT v FROM vocab))) AS lp
+  FROM grams g
+  JOIN best b ON b.n = g.n
+  LEFT JOIN counts c ON c.n = g.n AND c.context = g.context AND c.token = g.token
+  LEFT JOIN ctx x ON x.n = g.n AND x.context = g.context
+  WHERE g.split = 'test'
+)
+SELECT b.n, b.perplexity AS eval_perplexity, CAST(count(t.lp) AS BIGINT) AS test_ngrams,
+       CAST((SELECT v FROM vocab) AS BIGINT) AS vocab_size,
+       CASE WHEN count(t.lp) > 0 THEN exp(-avg(t.lp)) ELSE CAST('inf' AS DOUBLE) END AS test_perplexity
+FROM best b LEFT JOIN tested t ON t.n = b.n
+GROUP BY b.n, b.perplexity"""
+
 EVALUATE_IN_SAMPLE_TOKENS = f"""
 WITH {TOKEN_CORPUS},
 everything AS (SELECT line_id, tokens, rank, 'train' AS split FROM splits),

@@ -164,3 +164,50 @@ def test_invalid_parameters_fail_clearly(spark):
         score.sweep_heldout(rows, 0, [3])
     with pytest.raises(ValueError):
         score.sweep_heldout(rows, 3, [3], k=0)
+
+
+def test_test_split_scored_like_eval(spark):
+    rows = corpus(spark, TRAIN, "train").unionByName(
+        corpus(spark, [["a", "b"], ["a", "z"]], "test").withColumn("line_id", F.col("line_id") + 100)
+    )
+    got = score.sweep_heldout(rows, 3, [3], scored_split="test").collect()[0]
+    assert got["eval_ngrams"] == 6
+    assert got["perplexity"] == pytest.approx(135 ** (1 / 6), rel=1e-9)
+    untouched = score.sweep_heldout(rows, 3, [3]).collect()[0]
+    assert untouched["eval_ngrams"] == 0 and math.isinf(untouched["perplexity"])
+    with pytest.raises(ValueError):
+        score.sweep_heldout(rows, 3, [3], scored_split="train")
+
+
+def test_completion_accuracy_by_hand(spark):
+    truths = {0: ["a", "b"], 1: [], 2: ["c"], 3: ["d"]}
+    prompts = spark.createDataFrame(
+        [(ti, ["p"], gt) for ti, gt in truths.items()],
+        "test_index int, prompt array<string>, ground_truth array<string>",
+    )
+    # Prompt 0 matches a, misses at b, then runs past the end mark; prompt 1
+    # has no ground truth, so only an immediate end mark matches; prompt 2
+    # ends exactly; prompt 3 has a step without a token.
+    drawn = [
+        (0, 0, "a"), (0, 1, "q"), (0, 2, "</s>"), (0, 3, "a"),
+        (1, 0, "</s>"),
+        (2, 0, "c"), (2, 1, "</s>"),
+        (3, 0, None),
+    ]
+    steps = spark.createDataFrame(drawn, "test_index int, step int, token string")
+    per_step = {(r["test_index"], r["step"]): r for r in gen.step_matches(steps, prompts).collect()}
+    assert per_step[(0, 2)]["target"] == "</s>" and per_step[(0, 2)]["matched"]
+    assert per_step[(0, 3)]["target"] is None and not per_step[(0, 3)]["matched"]
+    assert not per_step[(3, 0)]["matched"]
+
+    def target(ti, st):
+        seq = truths[ti] + ["</s>"]
+        return seq[st] if st < len(seq) else None
+
+    brute = sum(1 for ti, st, tok in drawn if tok is not None and tok == target(ti, st))
+    got = gen.completion_accuracy(steps, prompts).collect()[0]
+    assert (got["prompts"], got["steps"], got["matched_steps"]) == (4, len(drawn), brute)
+    assert brute == 5
+    assert got["accuracy"] == pytest.approx(brute / len(drawn))
+    empty = gen.completion_accuracy(steps.where("false"), prompts).collect()[0]
+    assert empty["steps"] == 0 and empty["accuracy"] is None

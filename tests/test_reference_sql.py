@@ -36,6 +36,7 @@ CASES = {
     "train_select_order_tokens": (md.train_select_order_tokens, sql.TRAIN_SELECT_ORDER_TOKENS),
     "evaluate_in_sample_tokens": (md.evaluate_in_sample_tokens, sql.EVALUATE_IN_SAMPLE_TOKENS),
     "best_order": (md.best_order, sql.BEST_ORDER),
+    "test_split_perplexity": (md.test_split_perplexity, sql.TEST_SPLIT_PERPLEXITY),
     "completion_prompts": (md.completion_prompts, sql.COMPLETION_PROMPTS),
     "token_lines_to_csv": (md.token_lines_to_csv, sql.TOKEN_LINES_TO_CSV),
     "methods_csv_round_trip": (md.methods_csv_round_trip, sql.METHODS_CSV_ROUND_TRIP),
