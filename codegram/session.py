@@ -78,12 +78,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df, path: str):
+def materialize(df, path: str, partition_by: str | None = None):
     """Write ``df`` as Parquet at ``path`` and return it read back.
 
     Cuts lineage like a checkpoint, but the result's size statistics come
     from the files, so plans built on it in a loop do not inherit (and
-    multiply) the estimates of earlier rounds.
+    multiply) the estimates of earlier rounds.  ``partition_by`` writes one
+    folder per value of that column, so later joins on it read only the
+    folders they need.
     """
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
