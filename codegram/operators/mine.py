@@ -12,18 +12,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codegram.operators import javascan
 from codegram.operators import revisions as rv
+from codegram.operators.javascan import Rejected, method_spans
 
 EXTRACT_SCHEMA = "rev_id long, method_ord int, method_name string, code string, error string"
 
+# The scanner is plain Python on the standard library.  Pickling its module by
+# value sends it with each task, so executors run it without an installed copy
+# of this package.
+cloudpickle.register_pickle_by_value(javascan)
+
 
 def _extract_batches(span: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from codegram.operators.javascan import Rejected, method_spans
-
         for pdf in batches:
             out = []
             for rev_id, source in zip(pdf["rev_id"], pdf["source"]):
