@@ -70,14 +70,18 @@ def read_methods_csv(spark: SparkSession, path: str, with_branch: bool = False)
 
 
 def append_by_repository(df: DataFrame, path: str, with_branch: bool = True, repo_col: str = "repo_ord") -> None:
-    """Append one batch per repository, in repository order; every part file has its header.
-
-    The loop runs over the distinct repositories (one append job each), the
-    way a history walker finishes one repository before the next.
+    """Append each repository's rows as its own batch of files; every file has its header.
+
+    A repository's batch goes to ``path/<repo_col>=<value>/``, the layout
+    a reader of ``path`` discovers on its own, and a later append adds new
+    files beside the earlier ones.  One job writes every repository's batch:
+    the writer sorts each task's rows by repository and opens one file per
+    repository it holds, so many repositories cost one job rather than one
+    each, and a hot repository is written by every task that holds its rows.
     """
-    repos = [r[0] for r in df.select(repo_col).distinct().orderBy(repo_col).collect()]
-    for repo in repos:
-        write_methods_csv(df.where(F.col(repo_col) == repo), path, with_branch, mode="append")
+    cols = _columns(with_branch)
+    frame = df.select(F.col(repo_col), *[F.col(name).alias(header) for name, header in cols])
+    _writer(frame, "append").partitionBy(repo_col).csv(path)
 
 
 def write_code_csv(df: DataFrame, path: str, code_col: str = "code") -> None:

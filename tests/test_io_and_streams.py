@@ -1,5 +1,6 @@
 """CSV round trips, JSON sinks, model reload and restartable ingestion."""
 
+import os
 import tempfile
 
 import pytest
@@ -45,9 +46,20 @@ def test_append_by_repository_writes_headers_per_file(spark):
     df = spark.createDataFrame(rows, "repo_ord long, branch string, commit_hash string, file_name string, method_name string, code string, commit_link string")
     path = tempfile.mkdtemp(prefix="csv-") + "/out"
     csv_io.append_by_repository(df, path)
+    csv_io.append_by_repository(df.where(F.col("repo_ord") == 3), path)
     back = csv_io.read_methods_csv(spark, path, with_branch=True)
-    assert back.count() == 4
+    assert back.count() == 5
     assert back.where(F.col("branch") == "Branch Name").count() == 0
+    assert sorted(f for f in os.listdir(path) if not f.startswith(".")) == ["_SUCCESS", "repo_ord=1", "repo_ord=2", "repo_ord=3"]
+    header = "Branch Name,Commit Hash,File Name,Method Name,Method Code,Commit Link"
+    batches = {}
+    for folder in ("repo_ord=1", "repo_ord=2", "repo_ord=3"):
+        parts = [f for f in os.listdir(os.path.join(path, folder)) if f.endswith(".csv")]
+        batches[folder] = len(parts)
+        for part in parts:
+            with open(os.path.join(path, folder, part), encoding="utf-8") as fh:
+                assert fh.readline().rstrip("\n") == header
+    assert batches["repo_ord=3"] == 2
 
 
 def test_predictions_json_formats_four_decimals(spark):
