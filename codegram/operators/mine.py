@@ -47,25 +47,47 @@ def _extract_batches(span: str):
     return run
 
 
-def extract_methods(revisions: DataFrame, span: str = "lines", partitions: int | None = None) -> DataFrame:
+def extract_methods(
+    revisions: DataFrame, span: str = "lines", partitions: int | None = None, spread: bool = True
+) -> DataFrame:
     """(rev_id, method_ord, method_name, code, error) per method, or one error row per rejected file.
 
-    ``revisions`` holds (rev_id, source), one row per revision.  Rows are
-    round-robined first so that a hot repository or a few huge files do not
-    pile into the tasks that happened to read them.
+    ``revisions`` holds (rev_id, source), one row per revision.  With
+    ``spread`` the rows are round-robined first so that a hot repository or
+    a few huge files do not pile into the tasks that happened to read them;
+    input from :func:`java_revisions` is already spread by its dedup shuffle
+    and is scanned where it lies.
     """
     if span not in ("lines", "braces"):
         raise ValueError("span must be 'lines' or 'braces'")
-    spark = revisions.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism * 2
-    src = revisions.select("rev_id", "source").repartition(parts)
+    src = revisions.select("rev_id", "source")
+    if spread:
+        src = src.repartition(partitions or scan_partitions(revisions.sparkSession))
     return src.mapInPandas(_extract_batches(span), EXTRACT_SCHEMA)
 
 
-def java_revisions(files: DataFrame, *columns: str) -> DataFrame:
-    """Distinct revisions of Java files with source: (rev_id, source, columns...)."""
+def scan_partitions(spark) -> int:
+    """Tasks for the scanner: the shuffle setting, and at least two per core."""
+    try:
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        configured = 0
+    return max(configured, spark.sparkContext.defaultParallelism * 2)
+
+
+def java_revisions(files: DataFrame, *columns: str, partitions: int | None = None) -> DataFrame:
+    """Distinct revisions of Java files with source: (rev_id, source, columns...).
+
+    One shuffle does both the dedup and the spreading: rows move once, hashed
+    on rev_id (unique per revision, so a hot repository spreads evenly), and
+    the per-revision aggregation runs on that partitioning without a second
+    exchange.  The scanner then reads the revisions where they lie.
+    """
     java = files.where(rv.is_java_with_source(F.col("file_name"), F.col("source")))
-    return rv.distinct_revisions(java.select("rev_id", "source", *columns), "source", *columns)
+    spread = java.select("rev_id", "source", *columns).repartition(
+        partitions or scan_partitions(files.sparkSession), "rev_id"
+    )
+    return rv.distinct_revisions(spread, "source", *columns)
 
 
 def extraction_rejects(files: DataFrame) -> DataFrame:
@@ -76,7 +98,7 @@ def extraction_rejects(files: DataFrame) -> DataFrame:
     declaration, nesting too deep), each once, with the scanner's reason.
     """
     revs = java_revisions(files, "repo_ord", "repo", "commit_hash", "file_path")
-    found = extract_methods(revs.select("rev_id", "source")).where(F.col("error").isNotNull())
+    found = extract_methods(revs, spread=False).where(F.col("error").isNotNull())
     meta = revs.select("rev_id", "repo_ord", "repo", "commit_hash", "file_path", F.length("source").alias("source_chars"))
     return found.select("rev_id", F.col("error").alias("reason")).join(meta, "rev_id").select(
         "rev_id", "repo_ord", "repo", "commit_hash", "file_path", "source_chars", "reason"
@@ -155,7 +177,7 @@ def mine_methods(
     rows = files if branch is None else files.where(F.col("branch") == branch)
     rows = rows.join(F.broadcast(repos.select("repo_ord")), "repo_ord")
     revs = java_revisions(rows, "repo_ord", "branch", "commit_ord", "file_ord", "commit_hash", "file_name")
-    found = extract_methods(revs.select("rev_id", "source")).where(F.col("error").isNull())
+    found = extract_methods(revs, spread=False).where(F.col("error").isNull())
     meta = revs.drop("source")
     joined = found.join(meta, "rev_id").join(F.broadcast(repos), "repo_ord")
     numbered = rv.number_in_order(
@@ -201,7 +223,7 @@ def mine_incremental(
             continue
         fresh = fresh.join(seen, "rev_id", "left_anti")
     fresh = fresh.checkpoint(eager=True)
-    found = extract_methods(fresh.select("rev_id", "source")).where(F.col("error").isNull())
+    found = extract_methods(fresh, spread=False).where(F.col("error").isNull())
     new_rows = found.join(fresh.drop("source"), "rev_id").join(F.broadcast(repos), "repo_ord").select(
         "rev_id", "method_ord", "repo_ord", "branch", "commit_hash", "file_name", "method_name", "code",
         rv.commit_link(F.col("repo"), F.col("commit_hash")).alias("commit_link"),

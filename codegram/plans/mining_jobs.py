@@ -81,13 +81,13 @@ def commit_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(rev_id, method_ord, method_name, code, error) for every Java revision with source."""
     revs = mn.java_revisions(_files(spark, tables_dir))
-    return mn.extract_methods(revs)
+    return mn.extract_methods(revs, spread=False)
 
 
 def extraction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Methods per revision, per repository and overall."""
     files = _files(spark, tables_dir)
-    extracted = mn.extract_methods(mn.java_revisions(files))
+    extracted = mn.extract_methods(mn.java_revisions(files), spread=False)
     return mn.extraction_counts(files, extracted)
 
 
