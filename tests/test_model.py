@@ -1,5 +1,6 @@
 """Hand-computed model arithmetic, splits and sampling on rows built here."""
 
+import hashlib
 import math
 
 import pytest
@@ -158,6 +159,57 @@ def test_completion_stops_at_end_mark_and_is_reproducible(spark):
         assert "</s>" not in toks[:-1]
 
 
+def sequential_completions(train_rows, prompts, n, max_tokens, k=1.0, seed=42):
+    """The sampler written as one loop per prompt, straight from the model's definition."""
+    counts = {}
+    for row in train_rows:
+        pad = ["<s>"] * (n - 1) + row + ["</s>"]
+        for p in range(n - 1, len(pad)):
+            key = tuple(pad[p - n + 1 : p])
+            counts.setdefault(key, {})
+            counts[key][pad[p]] = counts[key].get(pad[p], 0) + 1
+    candidates = sorted({t for row in train_rows for t in row} | {"</s>"})
+    w = len(candidates)
+    out = {}
+    for ti, prompt in prompts:
+        history = list(prompt)
+        for step in range(max_tokens):
+            context = tuple((["<s>"] * (n - 1) + history)[-(n - 1) :])
+            successors = counts.get(context, {})
+            total = sum(successors.values())
+            u = int(hashlib.md5(f"{seed}:{ti}:{step}".encode()).hexdigest()[:8], 16) / 2**32
+            x = u * (total + k * w)
+            if x < total:
+                running = 0
+                for token in sorted(successors):
+                    running += successors[token]
+                    if x < running:
+                        break
+            else:
+                token = candidates[min(int((x - total) // k), w - 1)]
+            out[(ti, step)] = (token, (successors.get(token, 0) + k) / (total + k * w))
+            if token == "</s>":
+                break
+            history.append(token)
+    return out
+
+
+def test_generation_equals_sequential_sampler(spark):
+    train = [["a", "b", "c"], ["a", "b", "d"], ["b", "c"], ["a"], ["c", "a", "b", "a"], ["d", "d", "d"], []]
+    prompts = [(i, p) for i, p in enumerate([["a"], ["a", "b"], [], ["z"], ["d"], ["b", "c"], ["c", "a"]] * 4)]
+    train_df = corpus(spark, train)
+    counts = ng.ngram_counts(train_df, [3]).drop("n")
+    candidates = ng.candidate_tokens(ng.vocabulary(train_df))
+    prompt_df = spark.createDataFrame(prompts, "test_index int, prompt array<string>")
+    steps, _ = gen.generate_completions(prompt_df, counts, candidates, 3, max_tokens=6)
+    got = {(r["test_index"], r["step"]): (r["token"], r["probability"]) for r in steps.collect()}
+    expected = sequential_completions(train, prompts, 3, 6)
+    assert set(got) == set(expected)
+    for key, (token, prob) in expected.items():
+        assert got[key][0] == token
+        assert got[key][1] == pytest.approx(prob, rel=1e-12)
+
+
 def test_invalid_parameters_fail_clearly(spark):
     rows = corpus(spark, TRAIN, "train")
     with pytest.raises(ValueError):
