@@ -107,6 +107,28 @@ def complete(
     return Completions(prompts, steps, completions, candidates)
 
 
+def complete_by_order(
+    run: TrainedRun,
+    id_col: str = "line_id",
+    orders=ng.ORDERS,
+    limit: int = gen.PROMPT_LIMIT,
+    max_tokens: int = gen.MAX_TOKENS,
+    k: float = score.SMOOTHING,
+) -> Completions:
+    """The first test rows completed by the model of every order, in one batched loop.
+
+    Each order's prompt is the row's first n-1 tokens; all orders' train
+    counts come from one aggregation, and all (order, prompt) pairs advance
+    through the same rounds.
+    """
+    train = run.splits.where(F.col("split") == "train")
+    counts = ng.ngram_counts(train, orders).drop("n")
+    prompts = gen.completion_prompts_by_order(run.splits, orders, limit, id_col).checkpoint(eager=True)
+    candidates = ng.candidate_tokens(run.model.vocabulary)
+    steps, completions = gen.generate_completions(prompts, counts, candidates, None, k, max_tokens, by_order=True)
+    return Completions(prompts, steps, completions, candidates)
+
+
 def completion_records(run: TrainedRun, done: Completions, k: float = score.SMOOTHING) -> DataFrame:
     """One record per prompt: prompt, ground truth, prediction, last n-gram and its probability."""
     n = run.best_n

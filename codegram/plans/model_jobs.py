@@ -102,6 +102,18 @@ def completion_token_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def completion_token_accuracy_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(n, perplexity, is_best, prompts, steps, matched_steps, accuracy) for every order 3..10.
+
+    The same first test rows completed by each order's model, so orders can be
+    compared by completion quality beside their held-out perplexity.
+    """
+    run = _token_run(spark, tables_dir)
+    done = ex.complete_by_order(run)
+    accuracy = gen.completion_accuracy(done.steps, done.prompts, by_order=True)
+    return run.sweep.select("n", "perplexity", "is_best").join(accuracy, "n", "left")
+
+
 def last_ngram_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(test_index, predicted_ngram, predicted_probability), unrescaled."""
     run = _token_run(spark, tables_dir)

@@ -210,6 +210,37 @@ def test_generation_equals_sequential_sampler(spark):
         assert got[key][1] == pytest.approx(prob, rel=1e-12)
 
 
+def test_generation_by_order_equals_each_order_alone(spark):
+    train = [["a", "b", "c"], ["a", "b", "d"], ["b", "c"], ["a"], ["c", "a", "b", "a"], ["d", "d", "d"], []]
+    histories = [["a"], ["a", "b"], [], ["z"], ["d", "d"], ["b", "c", "a"]]
+    train_df = corpus(spark, train)
+    counts = ng.ngram_counts(train_df, [3, 4]).drop("n")
+    candidates = ng.candidate_tokens(ng.vocabulary(train_df))
+    rows = [(n, i, h) for n in (3, 4) for i, h in enumerate(histories)]
+    prompt_df = spark.createDataFrame(rows, "n int, test_index int, prompt array<string>")
+    steps, done = gen.generate_completions(prompt_df, counts, candidates, None, max_tokens=6, by_order=True)
+    got = {(r["n"], r["test_index"], r["step"]): (r["token"], r["probability"]) for r in steps.collect()}
+    for n in (3, 4):
+        expected = sequential_completions(train, list(enumerate(histories)), n, 6)
+        mine = {(ti, st): v for (o, ti, st), v in got.items() if o == n}
+        assert set(mine) == set(expected)
+        for key, (token, prob) in expected.items():
+            assert mine[key][0] == token
+            assert mine[key][1] == pytest.approx(prob, rel=1e-12)
+    assert {(r["n"], r["test_index"]) for r in done.collect()} == {(n, i) for n, i, _ in rows}
+
+
+def test_prompts_by_order_cut_each_row_per_order(spark):
+    rows = [(i, ["t"] * i, "test") for i in range(6)]
+    splits = spark.createDataFrame(rows, "line_id long, tokens array<string>, split string")
+    single = {o: {r["line_id"]: (r["prompt"], r["ground_truth"]) for r in gen.completion_prompts(splits, o).collect()} for o in (1, 3, 5)}
+    both = gen.completion_prompts_by_order(splits, [1, 3, 5]).collect()
+    assert len(both) == 18
+    for r in both:
+        assert single[r["n"]][r["line_id"]] == (r["prompt"], r["ground_truth"])
+        assert len(r["prompt"]) == min(max(r["n"] - 1, 0), r["line_id"])
+
+
 def test_invalid_parameters_fail_clearly(spark):
     rows = corpus(spark, TRAIN, "train")
     with pytest.raises(ValueError):
