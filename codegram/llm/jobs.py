@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from codegram.llm import secrets
 from codegram.llm.decontaminate import benchmark_matches
+from codegram.llm.mixing import mix_sources
 from codegram.llm.near_dups import near_duplicate_groups
 from codegram.llm.repetition import repetition_report
+from codegram.llm.tables import broadcast_up_to
+from codegram.llm.token_counts import read_ranked_vocabulary, token_counts
 from codegram.llm.token_files import read_token_file, write_token_file
+from codegram.llm.toxicity import toxicity_scores, train
 from codegram.session import new_run_dir
 from codegram.sources.tables import read_table
 
 END_ID = 2
+BROADCAST_ROWS = 500_000
 
 
 def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,15 +58,41 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def token_file_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all documents as one token file; return each one's place and checksum as read back."""
-    docs = read_table(spark, tables_dir, "documents")
+def token_places(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write ``docs`` as one token file; return each document's place and checksum as read back."""
     path = f"{new_run_dir(spark, 'token-file')}/segments"
     write_token_file(docs, path, tokenizer_file("word_bpe_49k.json"), END_ID)
     return read_token_file(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def token_file_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place and checksum of every document in the token file of ``documents``."""
+    return token_places(spark, read_table(spark, tables_dir, "documents"))
+
+
 def benchmark_items_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which benchmark items occur in which documents, and where."""
     docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return benchmark_matches(docs, benchmark)
+
+
+def mixture_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training order of all documents: one row for each use of a document in the mix."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return mix_sources(docs).drop("text")
+
+
+def token_counts_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and greedy word-piece tokens of every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_counts(docs, read_ranked_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken")))
+
+
+def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from four fifths of the labelled ones."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    marked = labels.where(~held_out & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = train(docs.select("doc_id", "text").join(broadcast_up_to(marked, BROADCAST_ROWS), "doc_id"))
+    scores = toxicity_scores(docs, model)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")

@@ -18,12 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codegram.llm.words import ASCII_SPACE
+from codegram.llm.words import distinct_words
 
 SEGMENT_TOKENS = 1 << 20
 
@@ -91,14 +90,11 @@ def encode_texts(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, n
     Each distinct word is encoded once.  This equals encoding whole texts for
     tokenizers that drop white space and never join across it.
     """
-    spaces = "[" + "".join(f"\\x{c:02x}" for c in ASCII_SPACE) + "]+"
-    split = pc.split_pattern_regex(texts.cast(pa.large_string()).fill_null(""), spaces)
-    bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
-    coded = split.flatten().dictionary_encode()
-    ids, sizes = _encode_words(tokenizer, coded.dictionary.to_pylist())
+    distinct, words, bounds = distinct_words(texts)
+    ids, sizes = _encode_words(tokenizer, distinct.to_pylist())
     ids, sizes = np.append(ids, end_id), np.append(sizes, 1)
     starts = np.cumsum(sizes) - sizes
-    words = np.insert(coded.indices.to_numpy(), bounds[1:], len(sizes) - 1)
+    words = np.insert(words, bounds[1:], len(sizes) - 1)
     ends = bounds[1:] + np.arange(1, len(bounds))
     count = sizes[words]
     after = np.cumsum(count)

@@ -113,3 +113,14 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         total = total * np.uint64(BASE) + words[k : k + count]
     return mix(total)
+
+
+def distinct_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of a batch, every word as its number there, and where each text's words start.
+
+    The last has one entry more than texts.  A text may have empty words at its ends.
+    """
+    spaces = "[" + "".join(f"\\x{c:02x}" for c in ASCII_SPACE) + "]+"
+    split = pc.split_pattern_regex(column.cast(pa.large_string()).fill_null(""), spaces)
+    coded = split.flatten().dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
