@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from codegram.llm import secrets
 from codegram.llm.decontaminate import benchmark_matches
+from codegram.llm.html_text import extract_text
+from codegram.llm.long_repeats import remove_long_repeats
 from codegram.llm.mixing import mix_sources
 from codegram.llm.near_dups import near_duplicate_groups
 from codegram.llm.repetition import repetition_report
@@ -96,3 +98,16 @@ def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train(docs.select("doc_id", "text").join(broadcast_up_to(marked, BROADCAST_ROWS), "doc_id"))
     scores = toxicity_scores(docs, model)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def long_repeats_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats strings of 200 bytes, and a digest of what stays."""
+    found = remove_long_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -70,6 +70,16 @@ class Texts:
         self.ends = bounds[1:] - bounds[0] - 1
         self._sums: np.ndarray | None = None
 
+    @classmethod
+    def of_bytes(cls, pieces: list[bytes]) -> Texts:
+        """The same for byte strings, which may be cut inside a character."""
+        texts = cls(pa.array([], pa.string()))
+        sizes = np.array([len(p) for p in pieces], np.int64)
+        texts.data = np.frombuffer(b"\n".join([*pieces, b""]), np.uint8)
+        texts.ends = np.cumsum(sizes + 1) - 1
+        texts.starts = texts.ends - sizes
+        return texts
+
     def __len__(self) -> int:
         return len(self.starts)
 
