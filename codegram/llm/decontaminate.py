@@ -29,7 +29,7 @@ BLOCKS = 8
 RADIUS = 23
 #: Items compared in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 4096
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 1 << 25
 
 
 def _bit_signs(words: np.ndarray) -> np.ndarray:
@@ -181,4 +181,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     """The rows of ``docs`` in which no benchmark item is found."""
     work = Work(docs.sparkSession, "decontaminated")
     found = work.keep(benchmark_matches(docs, benchmark, key, **options).select(key).distinct())
-    return docs.join(broadcast_up_to(found, BROADCAST_ROWS), key, "left_anti").select(*docs.columns)
+    return docs.join(broadcast_up_to(found, BROADCAST_BYTES), key, "left_anti").select(*docs.columns)

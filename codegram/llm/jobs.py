@@ -22,7 +22,7 @@ from codegram.session import new_run_dir
 from codegram.sources.tables import read_table
 
 END_ID = 2
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 1 << 25
 
 
 def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     marked = labels.where(~held_out & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = train(docs.select("doc_id", "text").join(broadcast_up_to(marked, BROADCAST_ROWS), "doc_id"))
+    model = train(docs.select("doc_id", "text").join(broadcast_up_to(marked, BROADCAST_BYTES), "doc_id"))
     scores = toxicity_scores(docs, model)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
 

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +29,12 @@ from codegram.llm.words import Texts, text_runs
 
 ANCHOR = 32
 #: Bytes of stretches that are transformed together.
-TRANSFORM_BYTES = 1 << 20
+TRANSFORM_BYTES = 1 << 17
+#: Common prefixes shorter than this are told by comparing keys; longer ones are derived.
+KEY_BYTES = 7
 #: Anchors with more unequal stretches than this are compared by hashes of their windows.
 CROWDED = 2048
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 1 << 25
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -68,61 +71,74 @@ def stretches(texts: Texts, length: int) -> dict[str, np.ndarray]:
     }
 
 
-def sorted_suffixes(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Suffix array of strings laid end to end, each closed by its own separator.
+def sorted_suffixes(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Order the suffixes of strings laid end to end, each closed by a separator of its own.
 
-    ``ends`` gives for each byte the place of the separator after it.  Suffixes
-    that are equal up to their separators are ordered by place.
+    ``ends`` gives for each byte the place of the separator after it.  Returns
+    the places in order, the row of each place, and which rows differ from the
+    row above in their first ``KEY_BYTES`` bytes.  Suffixes that agree in
+    ``length`` bytes or more may share a row, the first of theirs.
     """
-    size = len(data)
-    places = np.arange(size)
-    rank = data.astype(np.int64) + 1
-    rank[ends == places] = 0
-    width = 1
-    order = np.argsort(rank, kind="stable")
-    longest = int((ends - places).max()) + 1 if size else 0
-    while width < longest:
-        after = places + width
-        following = np.where(after <= ends, rank[np.minimum(after, size - 1)] + 1, 0)
-        keys = rank * (size + 258) + following
-        order = np.argsort(keys, kind="stable")
-        ordered = keys[order]
-        rank[order] = np.concatenate(([0], np.cumsum(ordered[1:] != ordered[:-1])))
+    size, width = len(data), min(KEY_BYTES, length)
+    left = ends - np.arange(size)
+    keys = np.zeros(size, np.int64)
+    padded = np.append(data, np.zeros(width, np.uint8)).astype(np.int64) + 1
+    for k in range(width):
+        keys = (keys << 9) | np.where(left > k, padded[k : k + size], 0)
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    heads = np.append(True, ordered[1:] != ordered[:-1])
+    early = heads | (left[order] < width)
+    row = np.empty(size, np.int64)
+    row[order] = np.maximum.accumulate(np.where(heads, np.arange(size), 0))
+    while width < length:
+        # Sort rows that still agree by the rows of what follows their common prefix.
+        rows = np.flatnonzero(~(heads & np.append(heads[1:], True)))
+        places = order[rows]
+        after = np.where(left[places] >= width, row[np.minimum(places + width, size - 1)] + 1, 0)
+        keys = row[places] * (size + 1) + after
+        by_key = np.argsort(keys, kind="stable")
+        places, keys = places[by_key], keys[by_key]
+        order[rows] = places
+        heads[rows] = new = np.append(True, keys[1:] != keys[:-1])[: len(rows)]
+        row[places] = rows[np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))]
         width *= 2
-    return order
+    # Equal suffixes that end before that are told apart by their separators.
+    closed = order[left[order] < width]
+    own = np.empty(size, np.int64)
+    own[order] = np.arange(size)
+    row[closed] = own[closed]
+    return order, row, early
 
 
 def shared_windows(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """Which places start ``length`` bytes that also start elsewhere (see ``sorted_suffixes``)."""
     size = len(data)
-    order = sorted_suffixes(data, ends)
-    row_of = np.empty(size, np.int64)
-    row_of[order] = np.arange(size)
-    closed = ends == np.arange(size)
-    # The transform: the byte before each suffix; the byte before a string's first is a separator.
-    before = np.where(closed[order - 1], np.int16(-1), data[order - 1].astype(np.int16))
-    extended = row_of[order - 1]
+    order, row, early = sorted_suffixes(data, ends, length)
+    # The transform: the byte before each suffix.  A string's first byte has a separator before it.
+    before = np.where(ends[order - 1] == order - 1, np.int16(-1), data[order - 1].astype(np.int16))
+    before[order == 0] = -1
+    extended = row[order - 1].astype(np.int32)
     by_byte = np.argsort(before, kind="stable")
-    previous = np.full(size, -1)
+    previous = np.full(size, -1, np.int32)
     same = before[by_byte[1:]] == before[by_byte[:-1]]
     previous[by_byte[1:][same]] = by_byte[:-1][same]
+    previous[before == -1] = size
 
-    # A settled row has a common prefix with the row above that is shorter than the level.
-    first = data[order].astype(np.int16)
-    first[closed[order]] = -1
-    settled = np.ones(size + 1, bool)
-    settled[1:size] = (first[1:] != first[:-1]) | (first[1:] == -1)
-    new = np.flatnonzero(settled[:size])
-    for _ in range(length - 1):
+    # A row is settled once its common prefix with the row above is known to be shorter than the level.
+    settled = np.append(early, True)
+    new, turn = np.flatnonzero(early), np.empty(size, np.int32)
+    for _ in range(min(KEY_BYTES, length), length):
         if not len(new):
             break
         bounds = np.flatnonzero(settled)
         span = bounds[np.searchsorted(bounds, new, side="right")] - new
         rows = np.arange(int(span.sum())) + np.repeat(new - (np.cumsum(span) - span), span)
-        # The first row of each byte in the interval opens an interval one byte longer.
-        opens = (previous[rows] < np.repeat(new, span)) & (before[rows] != -1)
-        new = np.unique(extended[rows[opens]])
+        # The first row of each byte in an interval opens an interval that is one byte longer.
+        new = extended[rows[previous[rows] < np.repeat(new, span)]]
         new = new[~settled[new]]
+        turn[new] = np.arange(len(new))
+        new = new[turn[new] == np.arange(len(new))]
         settled[new] = True
     alike = np.flatnonzero(~settled[:size])
     shared = np.zeros(size, bool)
@@ -262,7 +278,7 @@ def _find(work: Work, rows: DataFrame, length: int) -> DataFrame:
     def pieces(side: str) -> DataFrame:
         chosen = places.withColumn("wanted", F.expr(f"filter(wanted, w -> w.kinds {side} {CROWDED})"))
         chosen = chosen.where(F.size("wanted") > 0)
-        return rows.join(broadcast_up_to(chosen, BROADCAST_ROWS), "id").select("text", "wanted").mapInArrow(
+        return rows.join(chosen, "id").select("text", "wanted").mapInArrow(
             slices, "anchor long, stretch long, windows long, piece binary"
         )
 
@@ -275,7 +291,32 @@ def _find(work: Work, rows: DataFrame, length: int) -> DataFrame:
     found = work.keep(
         shared.union(whole).groupBy("anchor", "stretch").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )
-    return every.join(found, ["anchor", "stretch"]).select("id", "start", "spans")
+    hits = every.join(found, ["anchor", "stretch"]).select("id", "start", F.explode("spans").alias("span"))
+    return hits.select("id", F.expr("start + span.first").alias("first"), F.expr("start + span.last").alias("last"))
+
+
+def _join_ranges(hits: DataFrame, length: int) -> DataFrame:
+    """The ranges of bytes that the windows cover, joined where they touch and packed, by ``id``."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, _ in whole_groups(batches, "text"):
+            ids = table.column("id").combine_chunks()
+            other = pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)
+            bounds = np.concatenate(([0], np.flatnonzero(other) + 1, [len(ids)]))
+            first = table.column("first").to_numpy()
+            last = table.column("last").to_numpy() + length - 1
+            out = []
+            for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                reach = np.maximum.accumulate(last[begin:end])
+                apart = np.flatnonzero(first[begin + 1 : end] > reach[:-1]) + 1
+                starts = first[begin:end][np.append(0, apart)]
+                out.append(np.stack((starts, reach[np.append(apart - 1, end - begin - 1)]), axis=1).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(bounds[:-1])), pa.array(out, pa.binary())], names=["id", "ranges"]
+            )
+
+    sorted_hits = hits.withColumn("text", F.xxhash64("id")).repartition("text").sortWithinPartitions("text", "id", "first")
+    return sorted_hits.mapInArrow(join, "id string, ranges binary")
 
 
 def remove_long_repeats(
@@ -298,22 +339,19 @@ def remove_long_repeats(
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
     hits = _find(work, rows.select("id", "text"), length)
-    hits = work.keep(hits.groupBy("id").agg(F.collect_list(F.struct("start", "spans")).alias("hits")))
+    hits = work.keep(_join_ranges(hits, length))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
         for batch in batches:
             out = []
-            for content, found in zip(batch.column("text").to_pylist(), batch.column("hits").to_pylist(), strict=True):
+            for content, found in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
                 data = np.frombuffer(content.encode(), np.uint8)
-                edges = np.zeros(len(data) + 1, np.int32)
-                for hit in found or ():
-                    for s in hit["spans"]:
-                        edges[hit["start"] + s["first"]] += 1
-                        edges[hit["start"] + s["last"] + length - 1] -= 1
-                gone = np.cumsum(edges[:-1]) > 0
-                begin, end = _runs(gone)
-                removed = [{"start": a, "end": b} for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+                gone = np.zeros(len(data), bool)
+                ranges = np.frombuffer(found or b"", np.int64).reshape(-1, 2).tolist()
+                for begin, end in ranges:
+                    gone[begin:end] = True
+                removed = [{"start": begin, "end": end} for begin, end in ranges]
                 out.append((data[~gone].tobytes(), len(data), int(gone.sum()), removed))
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.list_(span))
             columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)] if out else []
@@ -324,8 +362,8 @@ def remove_long_repeats(
 
     kind = rows.schema["key"].dataType.simpleString()
     return (
-        rows.join(broadcast_up_to(hits, BROADCAST_ROWS), "id", "left")
-        .select("key", "text", "hits")
+        rows.join(broadcast_up_to(hits, BROADCAST_BYTES, "ranges"), "id", "left")
+        .select("key", "text", "ranges")
         .mapInArrow(remove, f"key {kind}, kept binary, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>")
         .withColumnRenamed("key", key)
     )

@@ -23,7 +23,7 @@ from codegram.llm.tables import Work, broadcast_up_to
 BLOCKS = 4096
 #: Exponents tried at once: each job makes as many bisection steps as log2 of this plus one.
 TRIALS = 31
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 1 << 25
 TOKENS = r"[^\x20\x09-\x0D]+"
 
 
@@ -142,7 +142,7 @@ def mix_sources(
     running = Window.partitionBy("source", "mix_block").orderBy("mix_place").rangeBetween(Window.unboundedPreceding, 0)
     inside = measured["source"].eqNullSafe(F.col("s")) & (F.col("mix_block") == F.col("b"))
     ends = (
-        measured.join(broadcast_up_to(cut, BROADCAST_ROWS), inside)
+        measured.join(broadcast_up_to(cut, BROADCAST_BYTES), inside)
         .withColumn("used", F.sum("tokens").over(running))
         .where("used <= left")
         .groupBy("s", "b")
@@ -164,7 +164,7 @@ def mix_sources(
     placed = docs.withColumns(_places(key))
     near = placed[source].eqNullSafe(F.col("mix_source")) & (F.col("mix_block") == F.col("mix_of"))
     return (
-        placed.join(broadcast_up_to(steps, BROADCAST_ROWS), near)
+        placed.join(broadcast_up_to(steps, BROADCAST_BYTES), near)
         .where("mix_place <= mix_until")
         .select(
             *docs.columns,

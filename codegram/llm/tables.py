@@ -31,9 +31,15 @@ class Work:
         return materialize(df, f"{self.path}/{self.count}")
 
 
-def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``rows`` rows; otherwise as it is, to be shuffled."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def broadcast_up_to(df: DataFrame, most: int, *variable: str) -> DataFrame:
+    """``df`` marked for broadcast if it takes at most ``most`` bytes; otherwise as it is, to be shuffled.
+
+    Rows count with 64 bytes, and with the lengths of the ``variable`` columns
+    of strings or bytes.
+    """
+    sizes = [F.coalesce(F.sum(F.octet_length(c)), F.lit(0)) for c in variable]
+    rows, *lengths = df.agg(F.count("*"), *sizes).first()
+    return F.broadcast(df) if 64 * rows + sum(lengths) <= most else df
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
