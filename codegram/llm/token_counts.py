@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from codegram.llm.words import distinct_words
+from codegram.llm.words import batch_runs, distinct_words
 
 ROOT = 0
 NONE = -1
@@ -155,7 +155,7 @@ def token_counts(docs: DataFrame, vocabulary: Iterable[bytes], text: str = "text
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = counter.table()
-        for batch in batches:
+        for batch in batch_runs(batches, text):
             distinct, words, bounds = distinct_words(batch.column(text))
             tokens = counter.count(distinct, table)
             full = pc.binary_length(distinct).to_numpy(zero_copy_only=False) > 0

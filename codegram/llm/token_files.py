@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codegram.llm.words import distinct_words
+from codegram.llm.words import batch_runs, distinct_words
 
 SEGMENT_TOKENS = 1 << 20
 
@@ -92,14 +92,15 @@ def encode_texts(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, n
     """
     distinct, words, bounds = distinct_words(texts)
     ids, sizes = _encode_words(tokenizer, distinct.to_pylist())
-    ids, sizes = np.append(ids, end_id), np.append(sizes, 1)
+    ids, sizes = np.append(ids, end_id).astype(np.int32), np.append(sizes, 1)
     starts = np.cumsum(sizes) - sizes
     words = np.insert(words, bounds[1:], len(sizes) - 1)
     ends = bounds[1:] + np.arange(1, len(bounds))
     count = sizes[words]
     after = np.cumsum(count)
-    out = ids[np.repeat(starts[words] - (after - count), count) + np.arange(after[-1] if len(after) else 0)]
-    return out, np.diff(after[ends - 1], prepend=0)
+    index = np.repeat((starts[words] - (after - count)).astype(np.int32), count)
+    index += np.arange(len(index), dtype=np.int32)
+    return ids[index], np.diff(after[ends - 1], prepend=0)
 
 
 def write_token_file(
@@ -128,7 +129,7 @@ def write_token_file(
         tokenizer = Tokenizer.from_str(definition)
         kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         shard, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in batch_runs(batches, "text"):
             ids, sizes = encode_texts(tokenizer, batch.column("text"), end_id)
             ends = np.cumsum(sizes)
             start = 0

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codegram.llm.tables import Work
-from codegram.llm.words import Texts, distinct_words
+from codegram.llm.words import Texts, batch_runs, distinct_words, row_runs
 
 ORDER = 6
 DISCOUNT = 0.75
@@ -31,6 +31,7 @@ RARE = 5e-7
 #: Labelled texts, at most, that the logistic curve is fitted on.
 FIT_ROWS = 50_000
 FEATURES = 3
+PART_BYTES = 1 << 20
 
 
 class Model(NamedTuple):
@@ -43,14 +44,22 @@ class Model(NamedTuple):
     curve: np.ndarray
 
 
-def _byte_runs(words: pa.Array) -> tuple[np.ndarray, Texts, np.ndarray, np.ndarray]:
-    """For each byte of the words and the end of each: its word, and where its run starts and ends."""
+def _byte_runs(words: pa.Array) -> Iterator[tuple[np.ndarray, Texts, np.ndarray, np.ndarray]]:
+    """For each byte of the words and the end of each: its word, and where its run starts and ends.
+
+    Words come in parts, so that the arrays stay small however many there are.
+    """
+    for rows in row_runs(words, PART_BYTES):
+        yield _runs_of(words.slice(rows.start, rows.stop - rows.start), rows.start)
+
+
+def _runs_of(words: pa.Array, number: int) -> tuple[np.ndarray, Texts, np.ndarray, np.ndarray]:
     marked = pc.binary_join_element_wise(" ", words.cast(pa.string()), "")
     texts = Texts(marked)
     sizes = texts.ends - texts.starts
     owner = np.repeat(np.arange(len(words)), sizes)
     at = np.arange(len(owner)) + 1 + owner
-    return owner, texts, np.maximum(texts.starts[owner], at - ORDER + 1), at + 1
+    return owner + number, texts, np.maximum(texts.starts[owner], at - ORDER + 1), at + 1
 
 
 def _count_runs(labelled: DataFrame) -> DataFrame:
@@ -58,16 +67,17 @@ def _count_runs(labelled: DataFrame) -> DataFrame:
     names = ["run", "context", "lower", "lower_context"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batch_runs(batches, "text", 1 << 24):
             distinct, words, bounds = distinct_words(pc.utf8_lower(batch.column("text")))
             toxic = np.repeat(batch.column("toxic").to_numpy(zero_copy_only=False), np.diff(bounds)) == 1
             seen = [np.bincount(words[side], minlength=len(distinct)) for side in (toxic, ~toxic)]
-            owner, texts, start, end = _byte_runs(distinct)
-            keys = [texts.range_hashes(a, b) for a, b in ((start, end), (start, end - 1), (start + 1, end), (start + 1, end - 1))]
-            _, first, inverse = np.unique(keys[0], return_index=True, return_inverse=True)
-            sums = [np.bincount(inverse, s[owner], len(first)).astype(np.int64) for s in seen]
-            columns = [pa.array(k[first].view(np.int64)) for k in keys] + [pa.array(s) for s in sums]
-            yield pa.RecordBatch.from_arrays(columns, names=[*names, "toxic", "ordinary"])
+            for owner, texts, start, end in _byte_runs(distinct):
+                ranges = (start, end), (start, end - 1), (start + 1, end), (start + 1, end - 1)
+                keys = [texts.range_hashes(a, b) for a, b in ranges]
+                _, first, inverse = np.unique(keys[0], return_index=True, return_inverse=True)
+                sums = [np.bincount(inverse, s[owner], len(first)).astype(np.int64) for s in seen]
+                columns = [pa.array(k[first].view(np.int64)) for k in keys] + [pa.array(s) for s in sums]
+                yield pa.RecordBatch.from_arrays(columns, names=[*names, "toxic", "ordinary"])
 
     kinds = ", ".join(f"{n} long" for n in [*names, "toxic", "ordinary"])
     counted = labelled.mapInArrow(count, kinds)
@@ -115,10 +125,12 @@ def _look_up(keys: np.ndarray, scores: np.ndarray, wanted: np.ndarray, missing:
 def _evidence(column: pa.Array, model: Model) -> np.ndarray:
     """Of each text: mean word score, highest word score, and the mean of scores of one nat or more."""
     distinct, words, bounds = distinct_words(pc.utf8_lower(column))
-    owner, texts, start, end = _byte_runs(distinct)
-    context = _look_up(model.contexts, model.context_scores, texts.range_hashes(start, end - 1).view(np.int64), np.zeros(len(owner)))
-    score = _look_up(model.runs, model.run_scores, texts.range_hashes(start, end).view(np.int64), context)
-    by_word = np.bincount(owner, score, len(distinct)) if len(distinct) else np.zeros(0)
+    by_word = np.zeros(len(distinct))
+    for owner, texts, start, end in _byte_runs(distinct):
+        context, run = (texts.range_hashes(start, e).view(np.int64) for e in (end - 1, end))
+        rest = _look_up(model.contexts, model.context_scores, context, np.zeros(len(owner)))
+        score = _look_up(model.runs, model.run_scores, run, rest)
+        by_word[owner[0] : owner[-1] + 1] = np.bincount(owner - owner[0], score)
     by_word[pc.equal(distinct, "").to_numpy(zero_copy_only=False)] = 0
     own, count = by_word[words], np.maximum(np.diff(bounds), 1)
     total = lambda values: np.diff(np.concatenate(([0.0], np.cumsum(values)))[bounds])
@@ -132,7 +144,7 @@ def _with_evidence(docs: DataFrame, model: Model, kinds: str) -> DataFrame:
     rest = [c for c in docs.columns if c != "text"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batch_runs(batches, "text", 1 << 24):
             found = _evidence(batch.column("text"), model)
             own = [batch.column(c) for c in rest]
             if len(model.curve):

@@ -102,18 +102,31 @@ class Texts:
         return np.searchsorted(word_starts, np.append(self.starts, len(self.data)))
 
 
-def text_runs(batch: pa.RecordBatch, column: str, lower: bool = False, most: int = CHUNK_BYTES) -> Iterator[tuple[slice, Texts]]:
-    """Cut a batch into runs of whole texts of about ``most`` bytes, at least one text each."""
-    texts = batch.column(column)
+def row_runs(texts: pa.Array, most: int) -> Iterator[slice]:
+    """Cut a column of texts into runs of about ``most`` bytes, at least one text each."""
     sizes = pc.binary_length(texts.cast(pa.large_string())).fill_null(0).to_numpy(zero_copy_only=False)
     total, start = np.cumsum(sizes + 1), 0
     while start < len(texts):
         before = total[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(total, before + most, side="right")))
-        yield slice(start, stop), Texts(texts.slice(start, stop - start), lower)
+        yield slice(start, stop)
         start = stop
 
 
+def text_runs(batch: pa.RecordBatch, column: str, lower: bool = False) -> Iterator[tuple[slice, Texts]]:
+    """Whole texts in runs that fit the processor's cache."""
+    texts = batch.column(column)
+    for rows in row_runs(texts, CHUNK_BYTES):
+        yield rows, Texts(texts.slice(rows.start, rows.stop - rows.start), lower)
+
+
+def batch_runs(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 25) -> Iterator[pa.RecordBatch]:
+    """The batches, those with long texts cut further, so that none holds much more than ``most`` bytes of text."""
+    for batch in batches:
+        for rows in row_runs(batch.column(column), most):
+            yield batch.slice(rows.start, rows.stop - rows.start)
+
+
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hashes of every run of ``width`` neighbouring word hashes (none if there are fewer words)."""
     count = len(words) - width + 1
@@ -130,7 +143,6 @@ def distinct_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
     The last has one entry more than texts.  A text may have empty words at its ends.
     """
-    spaces = "[" + "".join(f"\\x{c:02x}" for c in ASCII_SPACE) + "]+"
-    split = pc.split_pattern_regex(column.cast(pa.large_string()).fill_null(""), spaces)
+    split = pc.ascii_split_whitespace(column.cast(pa.large_string()).fill_null(""))
     coded = split.flatten().dictionary_encode()
     return coded.dictionary, coded.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
