@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codegram.llm.tables import Work, broadcast_up_to
+from codegram.llm.tables import Work, broadcast_up_to, empty_table, map_texts
 from codegram.llm.words import BASE, Texts, mix, shingle_hashes, text_runs
 
 BLOCKS = 8
@@ -166,9 +166,9 @@ def benchmark_matches(
                     columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), types, strict=True)]
                     yield pa.RecordBatch.from_arrays(columns, names=names)
 
-        return rows.mapInArrow(match, schema)
+        return map_texts(rows, match, schema)
 
-    found = docs.sparkSession.createDataFrame([], schema)
+    found = empty_table(docs.sparkSession, schema)
     listed = ((row["item"], row["text"]) for row in items.toLocalIterator())
     while block := list(islice(listed, ITEMS_PER_PASS)):
         index = ItemIndex(block, width)

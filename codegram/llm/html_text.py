@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from codegram.llm.tables import map_texts
+
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|</([a-z][^\s/>]*+)[^>]*+>?"""
     r"""|<([a-z][^\s/>]*+)((?:[^>"']|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)>?""",
@@ -266,4 +268,4 @@ def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> Da
                 [*[batch.column(c) for c in rest], pa.array(texts, pa.string())], names=[*rest, text]
             )
 
-    return pages.select(*rest, html).mapInArrow(extract, schema)
+    return map_texts(pages.select(*rest, html), extract, schema)

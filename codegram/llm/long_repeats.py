@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codegram.llm.tables import Work, broadcast_up_to, whole_groups
+from codegram.llm.tables import Work, broadcast_up_to, map_texts, whole_groups
 from codegram.llm.words import Texts, text_runs
 
 ANCHOR = 32
@@ -260,7 +260,7 @@ def _find(work: Work, rows: DataFrame, length: int) -> DataFrame:
                 columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=["anchor", "stretch", "windows", "piece"])
 
-    every = work.keep(rows.mapInArrow(cut, "id string, start long, windows long, anchor long, stretch long"))
+    every = work.keep(map_texts(rows, cut, "id string, start long, windows long, anchor long, stretch long"))
     again = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     every = work.keep(every.join(again, "anchor"))
     distinct = work.keep(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from codegram.llm.tables import map_texts
 from codegram.llm.words import Texts, mix, shingle_hashes, text_runs
 
 SYMBOLS = "#*$%&|<>"
@@ -146,7 +147,7 @@ def repetition_report(
                 columns += [pa.array(c, pa.float64()) for c in covered] + [pa.array(failed), pa.array(kept)]
                 yield pa.RecordBatch.from_arrays(columns, names=[*names, *added])
 
-    return rest.mapInArrow(judge, schema)
+    return map_texts(rest, judge, schema)
 
 
 def drop_repetitive(docs: DataFrame, text: str = "text", **limits) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codegram.llm.tables import Work, broadcast_up_to
+from codegram.llm.tables import Work, broadcast_up_to, empty_table, map_texts
 
 BROADCAST_BYTES = 1 << 25
 FINDINGS = "array<struct<kind: string, start: int, end: int>>"
@@ -88,7 +88,7 @@ def _scan(contents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column("blob"), pa.array(spans, kind)], names=["blob", "spans"])
 
-    return contents.mapInArrow(scan, f"blob string, spans {FINDINGS}")
+    return map_texts(contents, scan, f"blob string, spans {FINDINGS}")
 
 
 def _ledger(spark, path: str, version: str) -> DataFrame:
@@ -98,7 +98,7 @@ def _ledger(spark, path: str, version: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], f"blob string, spans {FINDINGS}")
+        return empty_table(spark, f"blob string, spans {FINDINGS}")
     # A scan that was repeated after a failure may have stored a content twice.
     return stored.where(F.col("rules") == version).select("blob", "spans").dropDuplicates(["blob"])
 

@@ -9,10 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from codegram.session import materialize, new_run_dir
 
-__all__ = ["Work", "broadcast_up_to", "whole_groups"]
+__all__ = ["Work", "broadcast_up_to", "empty_table", "map_texts", "whole_groups"]
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 class Work:
@@ -31,6 +34,23 @@ class Work:
         return materialize(df, f"{self.path}/{self.count}")
 
 
+def map_texts(df: DataFrame, function, schema, rows: int = 1000) -> DataFrame:
+    """``df.mapInArrow`` in batches of at most ``rows`` rows.
+
+    Spark's own default of 10,000 rows makes batches of tens of megabytes when
+    they hold whole texts, in the worker and again in the executor.  The number
+    is a setting of the session, which stays until the next call.
+    """
+    df.sparkSession.conf.set(BATCH_ROWS, rows)
+    return df.mapInArrow(function, schema)
+
+
+def empty_table(spark, schema: str) -> DataFrame:
+    """A table of these columns without rows."""
+    fields = StructType.fromDDL(schema)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def broadcast_up_to(df: DataFrame, most: int, *variable: str) -> DataFrame:
     """``df`` marked for broadcast if it takes at most ``most`` bytes; otherwise as it is, to be shuffled.
 

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from codegram.llm.tables import map_texts
 from codegram.llm.words import batch_runs, distinct_words
 
 ROOT = 0
@@ -164,4 +165,4 @@ def token_counts(docs: DataFrame, vocabulary: Iterable[bytes], text: str = "text
                 [*[batch.column(c) for c in rest], *map(pa.array, sums)], names=[*rest, "n_words", "n_tokens"]
             )
 
-    return docs.select(*rest, text).mapInArrow(count, schema)
+    return map_texts(docs.select(*rest, text), count, schema, rows=10_000)

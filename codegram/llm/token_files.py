@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from codegram.llm.tables import map_texts
 from codegram.llm.words import batch_runs, distinct_words
 
 SEGMENT_TOKENS = 1 << 20
@@ -159,10 +160,12 @@ def write_token_file(
 
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    segments = rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(
+    segments = map_texts(
+        rows.repartitionByRange("id").sortWithinPartitions("id"),
         encode,
         "shard int, before long, tokens long, id_bytes int, ids binary, low_bits int, low binary, high binary, "
         f"keys array<{kind}>",
+        rows=10_000,  # each batch encodes its distinct words once
     )
     segments.write.option("compression", "zstd").parquet(path)
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codegram.llm.tables import Work
+from codegram.llm.tables import Work, map_texts
 from codegram.llm.words import Texts, batch_runs, distinct_words, row_runs
 
 ORDER = 6
@@ -80,7 +80,7 @@ def _count_runs(labelled: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=[*names, "toxic", "ordinary"])
 
     kinds = ", ".join(f"{n} long" for n in [*names, "toxic", "ordinary"])
-    counted = labelled.mapInArrow(count, kinds)
+    counted = map_texts(labelled, count, kinds, rows=5000)
     return counted.groupBy(*names).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
@@ -152,7 +152,7 @@ def _with_evidence(docs: DataFrame, model: Model, kinds: str) -> DataFrame:
             names = ["score"] if len(model.curve) else [f"e{k}" for k in range(FEATURES)]
             yield pa.RecordBatch.from_arrays([*own, *[pa.array(c) for c in found.T.copy()]], names=[*rest, *names])
 
-    return docs.select(*rest, "text").mapInArrow(score, kinds)
+    return map_texts(docs.select(*rest, "text"), score, kinds, rows=5000)
 
 
 def _curve(evidence: np.ndarray, curve: np.ndarray) -> np.ndarray:

@@ -12,13 +12,12 @@ UTF-8 that equals the same rule over code points.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15 | 1
 ASCII_SPACE = (9, 10, 11, 12, 13, 32)
 
@@ -30,27 +29,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_codes() -> np.ndarray:
-    return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-
-
-@lru_cache(maxsize=1)
-def _is_word_byte() -> np.ndarray:
-    table = np.ones(256, np.int8)
-    table[list(ASCII_SPACE)] = 0
-    return table
-
-
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
-    both = []
-    for base in (BASE, pow(BASE, -1, 1 << 64)):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        both.append(np.cumprod(steps, dtype=np.uint64))
-    return both[0], both[1]
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of a base modulo 2**64."""
+    steps = np.full(count, base, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
 
 class Texts:
@@ -85,16 +68,18 @@ class Texts:
 
     def range_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of the byte ranges; equal ranges have equal hashes wherever they stand."""
-        size = 1 << max(16, int(len(self.data)).bit_length())
-        powers, inverse = _powers(size)
         if self._sums is None:
+            codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum(_byte_codes()[self.data] * powers[: len(self.data)], out=self._sums[1:])
-        return mix((self._sums[ends] - self._sums[starts]) * inverse[starts])
+            np.cumsum(codes[self.data] * _powers(BASE, len(self.data)), out=self._sums[1:])
+            self._inverse = _powers(pow(BASE, -1, 1 << 64), len(self.data) + 1)
+        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Byte offsets where words start and end, in text order."""
-        edge = np.diff(_is_word_byte()[self.data], prepend=np.int8(0))
+        in_word = np.ones(256, np.int8)
+        in_word[list(ASCII_SPACE)] = 0
+        edge = np.diff(in_word[self.data], prepend=np.int8(0))
         return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
     def first_words(self, word_starts: np.ndarray) -> np.ndarray:
