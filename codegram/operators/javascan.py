@@ -11,12 +11,14 @@ fields, initializers and annotation-type elements are not.
 
 Spans:
 
+* ``whole`` -- whole lines from the method's first annotation or modifier
+  through its closing brace (or the ``;`` of an abstract method).
 * ``lines`` -- whole lines from the line of the return type (annotations and
   modifiers on earlier lines are not included) through the line after the
   start of the body's last top-level statement; an empty or absent body runs
   to the end of the file.
-* ``braces`` -- whole lines from the same start through the line of the
-  body's closing brace (or of the ``;`` of an abstract method).
+
+A line ends at LF, CR LF or a lone CR, and nowhere else.
 
 A file is rejected, with a reason, when a comment or literal is unterminated,
 brackets do not balance, or no type is declared.
@@ -37,12 +39,12 @@ CONTINUATIONS = frozenset(("else", "catch", "finally"))
 _TOKEN = re.compile(
     r"""
     (?P<ws>\s+)
-  | (?P<line_comment>//[^\n]*)
+  | (?P<line_comment>//[^\r\n]*)
   | (?P<block_comment>/\*.*?\*/)
   | (?P<open_comment>/\*)
   | (?P<text_block>\"\"\"(?:[^\\]|\\.)*?\"\"\")
-  | (?P<string>"(?:[^"\\\n]|\\.)*")
-  | (?P<char>'(?:[^'\\\n]|\\.)+')
+  | (?P<string>"(?:[^"\\\r\n]|\\.)*")
+  | (?P<char>'(?:[^'\\\r\n]|\\.)+')
   | (?P<open_string>["'])
   | (?P<ident>(?:non-sealed\b)|[^\W\d][\w$]*|\$[\w$]*)
   | (?P<number>\.?\d[\w.]*)
@@ -51,14 +53,16 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 
+_LINE_END = re.compile(r"\r\n|\r|\n")
+
 
 class Rejected(Exception):
     pass
 
 
 def lex(source: str) -> list[tuple[str, str, int]]:
-    """(kind, text, line) tokens; lines are 1-based and counted by LF."""
-    newlines = [i for i, ch in enumerate(source) if ch == "\n"]
+    """(kind, text, line) tokens; lines are 1-based."""
+    newlines = [m.start() for m in _LINE_END.finditer(source)]
     tokens = []
     for m in _TOKEN.finditer(source):
         kind = m.lastgroup
@@ -73,19 +77,6 @@ def lex(source: str) -> list[tuple[str, str, int]]:
     return tokens
 
 
-def _matching(tokens, i, open_t, close_t):
-    depth = 0
-    for j in range(i, len(tokens)):
-        t = tokens[j][1]
-        if t == open_t:
-            depth += 1
-        elif t == close_t:
-            depth -= 1
-            if depth == 0:
-                return j
-    raise Rejected("unbalanced brackets")
-
-
 def _check_balance(tokens):
     pairs = {")": "(", "]": "[", "}": "{"}
     stack = []
@@ -168,7 +159,7 @@ def _method_name(core):
 
 
 def find_methods(source: str):
-    """List of (name, start_line, last_statement_line or None, body_end_line), or raise Rejected."""
+    """List of (name, first_line, type_line, last_statement_line or None, end_line), or raise Rejected."""
     tokens = lex(source)
     _check_balance(tokens)
     if not any(t[1] in TYPE_KEYWORDS or t[1] == "interface" for t in tokens):
@@ -191,7 +182,7 @@ def find_methods(source: str):
                     i += 1
                     continue
                 if t == "(":
-                    i = _matching(tokens, i, "(", ")") + 1
+                    i = arguments(i) + 1
                     continue
                 if t == "{":
                     i = type_body(i + 1) + 1
@@ -202,7 +193,7 @@ def find_methods(source: str):
                 core = _strip_header(header)
                 name = None if annotation else _method_name(core)
                 if name:
-                    methods.append((name, core[0][2], None, line))
+                    methods.append((name, header[0][2], core[0][2], None, line))
                 header = []
                 i += 1
                 continue
@@ -218,7 +209,8 @@ def find_methods(source: str):
                 elif not annotation and _method_name(core):
                     starts = []
                     close = block(i + 1, starts, top=True)
-                    methods.append((_method_name(core), core[0][2], starts[-1] if starts else None, tokens[close][2]))
+                    last = starts[-1] if starts else None
+                    methods.append((_method_name(core), header[0][2], core[0][2], last, tokens[close][2]))
                     i = close + 1
                 elif any(x[1] == "=" for x in core):
                     i = initializer(i)
@@ -228,7 +220,7 @@ def find_methods(source: str):
                 header = []
                 continue
             if t == "(":
-                j = _matching(tokens, i, "(", ")")
+                j = arguments(i)
                 header.extend(tokens[i : j + 1])
                 i = j + 1
                 continue
@@ -236,6 +228,20 @@ def find_methods(source: str):
             i += 1
         raise Rejected("unbalanced brackets")
 
+    def arguments(i):
+        """Scan from '(' to its ')', anonymous class bodies included; return the index of ')'."""
+        depth = 0
+        while i < n:
+            t = tokens[i][1]
+            if t == "{":
+                i = initializer(i)
+                continue
+            depth += (t == "(") - (t == ")")
+            if not depth:
+                return i
+            i += 1
+        raise Rejected("unbalanced brackets")
+
     def initializer(i):
         """A '{' inside a field initializer: anonymous class body or array initializer."""
         prev = tokens[i - 1][1] if i > 0 else ""
@@ -339,20 +345,17 @@ def find_methods(source: str):
     return methods
 
 
-def method_spans(source: str, span: str = "lines"):
+def method_spans(source: str, span: str = "whole"):
     """List of (method_ord, name, code) for one file, in declaration order."""
-    if span not in ("lines", "braces"):
-        raise ValueError("span must be 'lines' or 'braces'")
+    if span not in ("whole", "lines"):
+        raise ValueError("span must be 'whole' or 'lines'")
     found = find_methods(source)
-    lines = source.splitlines()
+    lines = _LINE_END.split(source)
     out = []
-    for ord_, (name, start, last_stmt, body_end) in enumerate(sorted(found, key=lambda m: m[1])):
-        s0 = start - 1
-        if span == "braces":
-            code = "\n".join(lines[s0:body_end])
-        elif last_stmt:
-            code = "\n".join(lines[s0 : last_stmt + 1])
+    for ord_, (name, first, type_line, last_stmt, end) in enumerate(sorted(found, key=lambda m: m[2])):
+        if span == "whole":
+            code = lines[first - 1 : end]
         else:
-            code = "\n".join(lines[s0:])
-        out.append((ord_, name, code))
+            code = lines[type_line - 1 : last_stmt + 1 if last_stmt else None]
+        out.append((ord_, name, "\n".join(code)))
     return out

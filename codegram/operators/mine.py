@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codegram.operators import javascan
 from codegram.operators import revisions as rv
 from codegram.operators.javascan import Rejected, method_spans
+from codegram.sources.tables import read_if_written
 
 EXTRACT_SCHEMA = "rev_id long, method_ord int, method_name string, code string, error string"
 
@@ -48,7 +49,7 @@ def _extract_batches(span: str):
 
 
 def extract_methods(
-    revisions: DataFrame, span: str = "lines", partitions: int | None = None, spread: bool = True
+    revisions: DataFrame, span: str = "whole", partitions: int | None = None, spread: bool = True
 ) -> DataFrame:
     """(rev_id, method_ord, method_name, code, error) per method, or one error row per rejected file.
 
@@ -58,8 +59,8 @@ def extract_methods(
     input from :func:`java_revisions` is already spread by its dedup shuffle
     and is scanned where it lies.
     """
-    if span not in ("lines", "braces"):
-        raise ValueError("span must be 'lines' or 'braces'")
+    if span not in ("whole", "lines"):
+        raise ValueError("span must be 'whole' or 'lines'")
     src = revisions.select("rev_id", "source")
     if spread:
         src = src.repartition(partitions or scan_partitions(revisions.sparkSession))
@@ -162,11 +163,11 @@ def extraction_counts(files: DataFrame, extracted: DataFrame) -> DataFrame:
 def mine_methods(
     manifest: DataFrame,
     files: DataFrame,
-    limit: int = rv.FIRST_REPOS,
+    limit: int | None = rv.FIRST_REPOS,
     branch: str | None = rv.MASTER,
-    span: str = "lines",
+    span: str = "whole",
 ) -> DataFrame:
-    """Method table of the first listed repositories' history on ``branch`` (all when None).
+    """Method table of the first listed repositories' history on ``branch`` (None: all of either).
 
     (method_id, repo_ord, branch, commit_hash, file_name, method_name, code,
     commit_link); method_id follows (repo_ord, commit_ord, file_ord, rev_id,
@@ -175,11 +176,11 @@ def mine_methods(
     """
     repos = rv.first_repos(manifest, limit)
     rows = files if branch is None else files.where(F.col("branch") == branch)
-    rows = rows.join(F.broadcast(repos.select("repo_ord")), "repo_ord")
+    rows = rows.join(repos.select("repo_ord"), "repo_ord")
     revs = java_revisions(rows, "repo_ord", "branch", "commit_ord", "file_ord", "commit_hash", "file_name")
     found = extract_methods(revs, spread=False).where(F.col("error").isNull())
     meta = revs.drop("source")
-    joined = found.join(meta, "rev_id").join(F.broadcast(repos), "repo_ord")
+    joined = found.join(meta, "rev_id").join(repos, "repo_ord")
     numbered = rv.number_in_order(
         joined.select(
             "repo_ord", "commit_ord", "file_ord", "rev_id", "method_ord", "branch", "commit_hash", "file_name",
@@ -193,41 +194,52 @@ def mine_methods(
     )
 
 
+def _method_identity() -> Column:
+    """A digest of a method's name and text that white space doesn't change."""
+    return F.sha2(F.concat_ws("\n", "method_name", F.regexp_replace("code", r"\s+", "")), 256)
+
+
 def mine_incremental(
     manifest: DataFrame,
     files: DataFrame,
     mined: DataFrame,
     out_dir: str,
-    limit: int = rv.FIRST_REPOS,
-    branch: str | None = rv.MASTER,
-    span: str = "lines",
+    limit: int | None = None,
+    branch: str | None = None,
+    span: str = "whole",
 ) -> DataFrame:
     """Append methods of revisions not yet mined to ``out_dir``; return the appended rows.
 
-    A revision counts as mined when ``mined`` (earlier output, keyed by
-    repo_ord, commit_hash, file_name) already holds it, when its rev_id is in
-    ``out_dir/methods`` (appended by an earlier, possibly interrupted, run),
-    or when ``out_dir/progress`` records it.  Methods are appended before
+    ``mined`` is earlier output: repo_ord, commit_hash, file_name, method_name
+    and code.  It settles a revision whose base name is the only one of its
+    commit.  Where files of one commit share a base name, all are scanned and
+    only methods that ``mined`` lacks are appended.  Revisions found in
+    ``out_dir/methods`` (appended by an earlier, possibly interrupted, run) or
+    in ``out_dir/progress`` are left out.  Methods are appended before
     progress, so a stop between the two writes repeats no method.
     """
     spark = manifest.sparkSession
     repos = rv.first_repos(manifest, limit)
     rows = files if branch is None else files.where(F.col("branch") == branch)
-    rows = rows.join(F.broadcast(repos.select("repo_ord")), "repo_ord")
+    rows = rows.join(repos.select("repo_ord"), "repo_ord")
     revs = java_revisions(rows, "repo_ord", "branch", "commit_ord", "file_ord", "commit_hash", "file_name")
-    fresh = revs.join(mined.select("repo_ord", "commit_hash", "file_name").distinct(), ["repo_ord", "commit_hash", "file_name"], "left_anti")
+    name = ["repo_ord", "commit_hash", "file_name"]
+    keys = files.where(rv.is_java_with_source(F.col("file_name"), F.col("source"))).select("rev_id", *name).distinct()
+    settled = keys.groupBy(*name).agg(F.count("*").alias("files")).where("files = 1")
+    settled = settled.join(mined.select(*name).distinct(), name, "left_semi")
+    fresh = revs.join(settled, name, "left_anti")
     for sub in ("methods", "progress"):
-        try:
-            seen = spark.read.parquet(f"{out_dir}/{sub}").select("rev_id").distinct()
-        except Exception:
-            continue
-        fresh = fresh.join(seen, "rev_id", "left_anti")
+        seen = read_if_written(spark, f"{out_dir}/{sub}")
+        if seen is not None:
+            fresh = fresh.join(seen.select("rev_id").distinct(), "rev_id", "left_anti")
     fresh = fresh.checkpoint(eager=True)
     found = extract_methods(fresh, spread=False).where(F.col("error").isNull())
-    new_rows = found.join(fresh.drop("source"), "rev_id").join(F.broadcast(repos), "repo_ord").select(
+    new_rows = found.join(fresh.drop("source"), "rev_id").join(repos, "repo_ord").select(
         "rev_id", "method_ord", "repo_ord", "branch", "commit_hash", "file_name", "method_name", "code",
         rv.commit_link(F.col("repo"), F.col("commit_hash")).alias("commit_link"),
     )
-    new_rows.write.mode("append").parquet(f"{out_dir}/methods")
+    known = mined.select(*name, _method_identity().alias("identity")).distinct()
+    new_rows = new_rows.withColumn("identity", _method_identity()).join(known, [*name, "identity"], "left_anti")
+    new_rows.drop("identity").write.mode("append").parquet(f"{out_dir}/methods")
     fresh.select("rev_id").write.mode("append").parquet(f"{out_dir}/progress")
     return spark.read.parquet(f"{out_dir}/methods")

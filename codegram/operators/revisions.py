@@ -25,9 +25,10 @@ def read_repo_manifest(manifest: DataFrame) -> DataFrame:
     return manifest.select("repo_ord", F.col("name").alias("repo"))
 
 
-def first_repos(manifest: DataFrame, limit: int = FIRST_REPOS) -> DataFrame:
-    """(repo_ord, repo) of the ``limit`` first listed rows (a top-k, not a sample)."""
-    return read_repo_manifest(manifest).orderBy("repo_ord").limit(limit)
+def first_repos(manifest: DataFrame, limit: int | None = FIRST_REPOS) -> DataFrame:
+    """(repo_ord, repo) of the ``limit`` first listed rows (a top-k, not a sample), or of all if None."""
+    repos = read_repo_manifest(manifest)
+    return repos if limit is None else F.broadcast(repos.orderBy("repo_ord").limit(limit))
 
 
 def commit_link(repo: Column, commit_hash: Column) -> Column:

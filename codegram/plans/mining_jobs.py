@@ -62,10 +62,14 @@ def dedup_redelivered_revisions(spark: SparkSession, tables_dir: str) -> DataFra
 def quarantine_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(rev_id, status, repeats); 'ok' revisions go to a valid table, the rest to quarantine."""
     run = new_run_dir(spark, "quarantine")
-    status = rv.revision_status(_files(spark, tables_dir)).checkpoint(eager=True)
-    status.where(F.col("status") == "ok").write.mode("overwrite").parquet(f"{run}/valid")
-    status.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/valid").unionByName(spark.read.parquet(f"{run}/quarantine"))
+    files = _files(spark, tables_dir)
+    checked = files.dropDuplicates(["rev_id"]).join(rv.revision_status(files), "rev_id")
+    checked.write.partitionBy("status").parquet(f"{run}/checked")
+    tables = [spark.read.parquet(f"{run}/checked").where(test) for test in ("status = 'ok'", "status != 'ok'")]
+    for table, name in zip(tables, ("valid", "quarantine"), strict=True):
+        table.write.parquet(f"{run}/{name}")
+    valid, quarantine = (spark.read.parquet(f"{run}/{name}") for name in ("valid", "quarantine"))
+    return valid.unionByName(quarantine).select("rev_id", "status", "repeats")
 
 
 def revision_counts_per_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,12 +119,12 @@ def mine_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mine_methods_with_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Methods of every branch, appended one repository at a time to one CSV folder with a branch column."""
+    """Methods of every branch of every listed repository, appended one repository at a time to one CSV folder with a branch column."""
     run = new_run_dir(spark, "mined_branches")
-    mined = mn.mine_methods(read_manifest(spark, tables_dir), _files(spark, tables_dir), branch=None)
+    mined = mn.mine_methods(read_manifest(spark, tables_dir), _files(spark, tables_dir), limit=None, branch=None)
     mined = mined.checkpoint(eager=True)
     folder = f"{run}/methods_csv"
-    csv_io.append_by_repository(mined, folder, with_branch=True)
+    csv_io.append_by_repository(mined, folder, with_branch=True, order="method_id")
     return csv_io.read_methods_csv(spark, folder, with_branch=True)
 
 
@@ -131,5 +135,5 @@ def mine_methods_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     second run over the same input appends nothing.
     """
     run = new_run_dir(spark, "mined_incremental")
-    done = read_methods(spark, tables_dir, "repo_ord", "commit_hash", "file_name")
+    done = read_methods(spark, tables_dir, "repo_ord", "commit_hash", "file_name", "method_name", "code")
     return mn.mine_incremental(read_manifest(spark, tables_dir), _files(spark, tables_dir), done, run)

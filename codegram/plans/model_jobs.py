@@ -167,7 +167,8 @@ def methods_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_methods_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The methods appended one repository at a time with a branch column, read back."""
     path = new_run_dir(spark, "methods_append") + "/methods_csv"
-    rows = read_methods(spark, tables_dir, "repo_ord", "branch", "commit_hash", "file_name", "method_name", "code", "commit_link")
-    csv_io.append_by_repository(rows, path, with_branch=True)
+    columns = ("method_id", "repo_ord", "branch", "commit_hash", "file_name", "method_name", "code", "commit_link")
+    rows = read_methods(spark, tables_dir, *columns)
+    csv_io.append_by_repository(rows, path, with_branch=True, order="method_id")
     return csv_io.read_methods_csv(spark, path, with_branch=True)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from codegram.operators import ngrams as ng
 from codegram.operators import split as sp
 from codegram.operators import tokens as tk
+from codegram.session import materialize, new_run_dir
 from codegram.sources.tables import read_token_lines_table
 
 
@@ -72,8 +73,10 @@ def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ngram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(n, context, token, ngram_count) of the train split, n = 3..10."""
-    return ng.ngram_counts(_train(spark, tables_dir))
+    """(n, context, token, ngram_count) of the train split, n = 3..10, stored by order and read back."""
+    path = f"{new_run_dir(spark, 'ngram-counts')}/counts"
+    counts = materialize(ng.ngram_counts(_train(spark, tables_dir)), path, partition_by="n")
+    return counts.select("n", "context", "token", "ngram_count")
 
 
 def context_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

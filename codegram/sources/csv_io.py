@@ -69,17 +69,20 @@ def read_methods_csv(spark: SparkSession, path: str, with_branch: bool = False)
     return from_csv_frame(_reader(spark, cols).csv(path), cols)
 
 
-def append_by_repository(df: DataFrame, path: str, with_branch: bool = True, repo_col: str = "repo_ord") -> None:
+def append_by_repository(
+    df: DataFrame, path: str, with_branch: bool = True, repo_col: str = "repo_ord", order: str | None = None
+) -> None:
     """Append each repository's rows as its own batch of files; every file has its header.
 
     A repository's batch goes to ``path/<repo_col>=<value>/``, the layout
     a reader of ``path`` discovers on its own, and a later append adds new
-    files beside the earlier ones.  One job writes every repository's batch:
-    the writer sorts each task's rows by repository and opens one file per
-    repository it holds, so many repositories cost one job rather than one
-    each, and a hot repository is written by every task that holds its rows.
+    files beside the earlier ones.  One job writes every batch in repository
+    order: rows are range-partitioned on ``repo_col`` and, so that a large
+    repository spreads over tasks, on ``order``.
     """
     cols = _columns(with_branch)
+    by = [repo_col] if order is None else [repo_col, order]
+    df = df.repartitionByRange(*by).sortWithinPartitions(*by)
     frame = df.select(F.col(repo_col), *[F.col(name).alias(header) for name, header in cols])
     _writer(frame, "append").partitionBy(repo_col).csv(path)
 

@@ -6,6 +6,7 @@ ReadSchema stays narrow and filters reach the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("repo_manifest", "commits", "commit_files", "methods", "token_lines")
@@ -20,6 +21,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever written there.
+
+    Any other failure to read is raised: taking it for an empty table would
+    make a job repeat or overwrite earlier work.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_methods(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     df = read_table(spark, tables_dir, "methods")
     return df.select(*(columns or ("method_id", "code")))

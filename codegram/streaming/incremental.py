@@ -1,17 +1,14 @@
 """Streaming ingestion and incremental count maintenance.
 
 * ``ingest_revisions`` -- Structured Streaming over newly mined revision
-  files: Java files with source pass, re-delivered revisions are dropped by a
-  state-store dedup on ``rev_id`` (no watermark: a copy may come at any later
-  time), and each micro-batch is written to its own ``batch_id=`` folder with
-  overwrite, so a replayed batch replaces its own output and a restart from
-  the checkpoint writes nothing twice.
-* ``dedup_methods`` -- a streaming aggregation keeps, per exact code string,
-  the smallest method_id seen so far (state store); every micro-batch emits
-  the changed groups in update mode into its own ``batch_id=`` folder.  The
-  table is the latest row per code: because a group's id only decreases, it
-  is the minimum over the emitted rows, which ``read_dedup_table`` takes and
-  ``compact_dedup_table`` writes back as a single version.
+  files: Java files with source pass, and a micro-batch drops revisions that
+  earlier batches have stored.  Each batch writes its own ``batch_id=`` folder
+  with overwrite and looks only at the folders of others, so a replayed batch
+  replaces its own output.
+* ``dedup_methods`` -- every micro-batch stores, per exact code string, its
+  smallest method_id if no earlier batch has a smaller one.  ``read_dedup_table``
+  takes the smallest stored id of each code, and ``compact_dedup_table`` writes
+  that back as a single version.  Neither job keeps streaming state.
 * ``merge_ngram_counts`` -- batches of corpus lines are counted and merged
   into a stored count table; every merged batch is logged, and a batch found
   in the log is skipped, so re-merging after a restart changes nothing.
@@ -26,25 +23,18 @@ from codegram.operators import ngrams as ng
 from codegram.operators import revisions as rv
 from codegram.operators import tokens as tk
 from codegram.session import new_run_dir
-from codegram.sources.tables import read_table
+from codegram.sources.tables import read_if_written, read_table, table_path
 
 
-def _batch_writer(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-
-    return write
+def _stored_before(batch: DataFrame, target: str, batch_id: int) -> DataFrame | None:
+    """What batches before this one have stored."""
+    stored = read_if_written(batch.sparkSession, target)
+    return None if stored is None else stored.where(F.col("batch_id") < batch_id)
 
 
-def ingest_revisions(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Run the revision ingest until the available input is consumed."""
-    accepted = (
-        stream.where(rv.is_java_with_source(F.col("file_name"), F.col("source")))
-        .select("rev_id", "repo_ord", "commit_hash", "file_name", "mined_at")
-        .dropDuplicates(["rev_id"])
-    )
+def _run(stream: DataFrame, write, checkpoint: str) -> None:
     query = (
-        accepted.writeStream.foreachBatch(_batch_writer(target))
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -52,25 +42,36 @@ def ingest_revisions(stream: DataFrame, target: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def ingest_revisions(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Run the revision ingest until the available input is consumed."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["rev_id"])
+        before = _stored_before(batch, target, batch_id)
+        if before is not None:
+            fresh = fresh.join(before.select("rev_id"), "rev_id", "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    accepted = stream.where(rv.is_java_with_source(F.col("file_name"), F.col("source")))
+    _run(accepted.select("rev_id", "repo_ord", "commit_hash", "file_name", "mined_at"), write, checkpoint)
+
+
 def read_revisions_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop("batch_id")
 
 
 def dedup_methods(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Run the streaming dedup until the available input is consumed."""
-    best = (
-        stream.where(F.col("code").isNotNull())
-        .groupBy("code")
-        .agg(F.min("method_id").alias("method_id"))
-    )
-    query = (
-        best.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(target))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        best = batch.groupBy("code").agg(F.min("method_id").alias("method_id"))
+        before = _stored_before(batch, target, batch_id)
+        if before is not None:
+            smaller = before.select(F.col("code").alias("old"), F.col("method_id").alias("id"))
+            best = best.join(smaller, (F.col("code") == F.col("old")) & (F.col("id") <= F.col("method_id")), "left_anti")
+        best.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    _run(stream.where(F.col("code").isNotNull()), write, checkpoint)
 
 
 def read_dedup_table(spark: SparkSession, target: str) -> DataFrame:
@@ -98,12 +99,10 @@ def merge_ngram_counts(spark: SparkSession, lines: DataFrame, batch_id: str, sto
     so a stop in between leaves the log at version k and the retry redoes
     the same merge.
     """
-    try:
-        log = spark.read.parquet(f"{store}/log")
-        logged = log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-        version = log.agg(F.max("version")).collect()[0][0] or 0
-    except Exception:
-        logged, version = False, 0
+    log, logged, version = read_if_written(spark, f"{store}/log"), False, 0
+    if log is not None:
+        logged = not log.where(F.col("batch_id") == batch_id).isEmpty()
+        version = log.agg(F.max("version")).first()[0] or 0
     if logged:
         return False
     fresh = batch_counts(lines, n)
@@ -127,14 +126,14 @@ def read_ngram_counts(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over ``<tables_dir>/<name>.parquet`` and any later file of that name pattern."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
-    )
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the files of a table, which may be one file or a folder that more files come to."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(tables_dir, name)
+    file_name = path.rsplit("/", 1)[-1]
+    if any(f.endswith(f"/{file_name}") for f in spark.read.schema(schema).parquet(path).inputFiles()):
+        return reader.option("pathGlobFilter", file_name).parquet(tables_dir)  # a stream's path is a folder
+    return reader.parquet(path)
 
 
 def stream_ingest_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

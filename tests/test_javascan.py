@@ -57,7 +57,7 @@ def test_methods_found_in_order():
 
 
 def test_line_span_runs_one_line_past_last_statement():
-    spans = {name: code for _, name, code in method_spans(SOURCE)[:2]}
+    spans = {name: code for _, name, code in method_spans(SOURCE, span="lines")[:2]}
     assert spans["toString"].splitlines()[0] == "    public String toString() {"
     assert spans["toString"].splitlines()[-1] == "    }"
     lines = spans["sort"].splitlines()
@@ -66,14 +66,15 @@ def test_line_span_runs_one_line_past_last_statement():
     assert lines[-1].strip() == "r.run();"
 
 
-def test_brace_span_ends_at_closing_brace():
-    spans = {name: code for _, name, code in method_spans(SOURCE, span="braces")}
+def test_whole_span_runs_from_annotation_to_closing_brace():
+    spans = {name: code for _, name, code in method_spans(SOURCE, span="whole")}
     assert spans["sort"].splitlines()[-1] == "    }"
     assert spans["empty"] == "    void empty() {\n    }"
+    assert spans["toString"].splitlines()[0] == "    @Override"
 
 
 def test_empty_and_abstract_bodies_run_to_end_of_file():
-    spans = dict((name, code) for _, name, code in method_spans(SOURCE) if name in ("size", "empty"))
+    spans = dict((name, code) for _, name, code in method_spans(SOURCE, span="lines") if name in ("size", "empty"))
     assert spans["empty"].endswith("}\n}") or spans["empty"].splitlines()[-1] == "}"
     assert spans["size"].splitlines()[-1] == "}"
 
@@ -90,3 +91,24 @@ def test_empty_and_abstract_bodies_run_to_end_of_file():
 def test_rejected_files(source):
     with pytest.raises(Rejected):
         method_spans(source)
+
+
+def test_methods_of_anonymous_classes_in_arguments():
+    source = """class A {
+    C c = wrap(1, new C() {
+        int cmp() { return 1; }
+    });
+    enum E { X(new C() { int two() { return 2; } }) }
+    @Names({"a", "b"}) void last(int x) { }
+}"""
+    assert [(name, code.strip()) for _, name, code in method_spans(source)] == [
+        ("cmp", "int cmp() { return 1; }"),
+        ("two", "enum E { X(new C() { int two() { return 2; } }) }"),
+        ("last", '@Names({"a", "b"}) void last(int x) { }'),
+    ]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_line_ends_are_counted_one_way(end):
+    source = end.join(["class A {", "  // form feed \f and \u2028 end no line", "  int one() {", "    return 1;", "  }", "}"])
+    assert method_spans(source) == [(0, "one", "  int one() {\n    return 1;\n  }")]
