@@ -14,6 +14,8 @@ sorted by position hold every source at its weight all along.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def find_exponent(totals: DataFrame, passes: float, entropy: float | None = None
         exponents = [low + (high - low) * k / (TRIALS + 1) for k in range(TRIALS + 2)]
         found = _weigh(totals, exponents)
         if entropy is None:
-            flat = [2.718281828459045 ** (r["most"] - r["least"]) > passes for r in found]
+            flat = [math.exp(r["most"] - r["least"]) > passes for r in found]
         else:
             flat = [r["entropy"] > entropy for r in found]
         above = sum(flat)
@@ -119,7 +121,7 @@ def mix_sources(
     exponent = find_exponent(totals, passes, entropy)
     chosen = _weigh(totals, [exponent])[0]
     # Tokens of the mix at which the source with the least weight for its size is used once.
-    spend = float(budget) if budget is not None else whole * chosen["norm"] / 2.718281828459045 ** chosen["least"]
+    spend = float(budget) if budget is not None else whole * chosen["norm"] / math.exp(chosen["least"])
     weight = F.exp(exponent * F.log("share")) / chosen["norm"]
     own = F.round(spend * weight).cast("long")
     if budget is None:

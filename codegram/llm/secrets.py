@@ -122,7 +122,7 @@ def scan_versions(
     contents = paths.groupBy("blob").agg(F.min("path").alias("path"))
     unseen = work.keep(contents.join(_ledger(spark, ledger, version), "blob", "left_anti"))
     same = (texts["blob"] == unseen["blob"]) & texts["path"].eqNullSafe(unseen["path"])
-    found = _scan(texts.join(broadcast_up_to(unseen, BROADCAST_BYTES), same, "left_semi").select("blob", "text"), rules)
+    found = _scan(texts.join(broadcast_up_to(unseen, BROADCAST_BYTES, "blob"), same, "left_semi").select("blob", "text"), rules)
     found.withColumn("rules", F.lit(version)).write.mode("append").parquet(ledger)
     return paths.join(_ledger(spark, ledger, version), "blob").select(F.col("path").alias(path), "blob", "spans")
 
