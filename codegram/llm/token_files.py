@@ -128,6 +128,7 @@ def write_token_file(
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
+        tokenizer.model._resize_cache(0)  # distinct words never come again, so a cache of them only costs time
         kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batch_runs(batches, "text"):
