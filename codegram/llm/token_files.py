@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,6 +87,37 @@ def _encode_words(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return ids[ids != mark_id], np.diff(ends, prepend=-1) - 1
 
 
+def _joined(ids: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The ids of a sequence of words, given those of all distinct ones."""
+    starts, count = np.cumsum(sizes) - sizes, sizes[words]
+    index = np.repeat((starts[words] - (np.cumsum(count) - count)).astype(np.int32), count)
+    index += np.arange(len(index), dtype=np.int32)
+    return ids[index]
+
+
+def _encode_distinct(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_encode_words``, but words that differ only in case or a closing mark share the work.
+
+    That holds where the tokenizer lowers its text, and where it parts letters
+    from marks before it looks for pieces; it is asked for both.
+    """
+    forms = words
+    if tokenizer.normalizer and tokenizer.normalizer.normalize_str(ascii_uppercase) == ascii_lowercase:
+        forms = pc.ascii_lower(words)
+        for token in tokenizer.get_added_tokens_decoder().values():  # these are matched as written
+            forms = pc.if_else(pc.match_substring(forms, token.content), words, forms)
+    closing = [m for m in ".," if tokenizer.pre_tokenizer and len(tokenizer.pre_tokenizer.pre_tokenize_str("a" + m)) == 2]
+    marks = np.zeros(len(words), np.int64)
+    for number, mark in enumerate(closing, 1):
+        ends = pc.match_substring_regex(forms, f"[a-z]\\{mark}$")
+        marks[ends.to_numpy(zero_copy_only=False)] = number
+    cut = pc.utf8_slice_codeunits(forms, 0, -1)
+    coded = pc.if_else(pa.array(marks > 0), cut, forms).dictionary_encode()
+    ids, sizes = _encode_words(tokenizer, [*coded.dictionary.to_pylist(), "", *closing])
+    parts = np.stack((coded.indices.to_numpy(), marks + len(coded.dictionary)), axis=1)
+    return _joined(ids, sizes, parts.ravel()), sizes[parts].sum(axis=1)
+
+
 def encode_texts(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each followed by ``end_id``, and how many each has with it.
 
@@ -92,16 +125,11 @@ def encode_texts(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, n
     tokenizers that drop white space and never join across it.
     """
     distinct, words, bounds = distinct_words(texts)
-    ids, sizes = _encode_words(tokenizer, distinct.to_pylist())
+    ids, sizes = _encode_distinct(tokenizer, distinct)
     ids, sizes = np.append(ids, end_id).astype(np.int32), np.append(sizes, 1)
-    starts = np.cumsum(sizes) - sizes
     words = np.insert(words, bounds[1:], len(sizes) - 1)
     ends = bounds[1:] + np.arange(1, len(bounds))
-    count = sizes[words]
-    after = np.cumsum(count)
-    index = np.repeat((starts[words] - (after - count)).astype(np.int32), count)
-    index += np.arange(len(index), dtype=np.int32)
-    return ids[index], np.diff(after[ends - 1], prepend=0)
+    return _joined(ids, sizes, words), np.diff(np.cumsum(sizes[words])[ends - 1], prepend=0)
 
 
 def write_token_file(
@@ -128,7 +156,6 @@ def write_token_file(
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.model._resize_cache(0)  # distinct words never come again, so a cache of them only costs time
         kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batch_runs(batches, "text"):
