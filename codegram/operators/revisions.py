@@ -159,3 +159,19 @@ def number_in_order(df: DataFrame, order_cols: list[str], out_col: str) -> DataF
     return with_pos.join(F.broadcast(offsets), "_part").withColumn(out_col, (F.col("_off") + local).cast("long")).drop(
         "_part", "_mono", "_off"
     )
+
+
+def current_sources(files: DataFrame, branch: str = MASTER) -> DataFrame:
+    """The last revision of each Java file on a branch that still has source, and how many revisions it had.
+
+    Only keys are compared to find the last revision; sources are fetched for
+    those alone.
+    """
+    own = files.where(F.col("branch") == branch)
+    last = F.max(F.struct("commit_ord", "file_ord", "rev_id"))["rev_id"]
+    files_now = own.groupBy("repo_ord", "file_path").agg(
+        last.alias("rev_id"), F.count_distinct("rev_id").alias("revisions")
+    )
+    java = own.where(is_java_with_source(F.col("file_name"), F.col("source")))
+    found = java.join(files_now.select("rev_id", "revisions"), "rev_id").dropDuplicates(["rev_id"])
+    return found.select("repo_ord", "file_path", "rev_id", "commit_hash", "file_name", "source", "revisions")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from codegram.operators import mine as mn
 from codegram.operators import revisions as rv
 from codegram.operators.tokens import spread
-from codegram.session import new_run_dir, work_root
+from codegram.session import materialize, new_run_dir, work_root
 from codegram.sources import csv_io
+from codegram.sources.listings import read_repo_list
 from codegram.sources.tables import read_commit_files, read_commits, read_manifest, read_methods
 
 
@@ -137,3 +138,17 @@ def mine_methods_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "mined_incremental")
     done = read_methods(spark, tables_dir, "repo_ord", "commit_hash", "file_name", "method_name", "code")
     return mn.mine_incremental(read_manifest(spark, tables_dir), _files(spark, tables_dir), done, run)
+
+
+def import_repo_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(position, repo, url) of the repository list, written as CSV and read from there."""
+    path = f"{new_run_dir(spark, 'repo-list')}/repositories_csv"
+    listed = read_manifest(spark, tables_dir).orderBy("repo_ord").select("stars", "name", "default_branch")
+    csv_io.write_csv(listed, path)
+    return read_repo_list(spark, path)
+
+
+def current_java_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Java files on master as they are now, stored as a table that the miner can read."""
+    path = f"{new_run_dir(spark, 'current-sources')}/sources"
+    return materialize(rv.current_sources(read_commit_files(spark, tables_dir)), path)

@@ -35,6 +35,11 @@ def _writer(df: DataFrame, mode: str):
     )
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as CSV with its own column names, values unchanged."""
+    _writer(df, "overwrite").csv(path)
+
+
 def _reader(spark: SparkSession, columns) -> DataFrameReader:
     schema = ", ".join(f"`{header}` string" for _, header in columns)
     return (
