@@ -21,9 +21,9 @@ def hex_prefix_bucket(hex_col: Column, digits: int) -> Column:
 
 
 def uniform(seed: int, *parts: Column) -> Column:
-    """A value in [0, 1): the first 8 hex digits of md5('seed:p1:p2...') over 2^32."""
+    """A value in [0, 1): the first 13 hex digits of md5('seed:p1:p2...') over 2^52."""
     text = F.concat_ws(":", F.lit(str(seed)), *[p.cast("string") for p in parts])
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+    return F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("double") / F.lit(2.0**52)
 
 
 def wide_key(col: Column) -> Column:

@@ -177,7 +177,7 @@ def sequential_completions(train_rows, prompts, n, max_tokens, k=1.0, seed=42):
             context = tuple((["<s>"] * (n - 1) + history)[-(n - 1) :])
             successors = counts.get(context, {})
             total = sum(successors.values())
-            u = int(hashlib.md5(f"{seed}:{ti}:{step}".encode()).hexdigest()[:8], 16) / 2**32
+            u = int(hashlib.md5(f"{seed}:{ti}:{step}".encode()).hexdigest()[:13], 16) / 2**52
             x = u * (total + k * w)
             if x < total:
                 running = 0
@@ -294,3 +294,15 @@ def test_completion_accuracy_by_hand(spark):
     assert got["accuracy"] == pytest.approx(brute / len(drawn))
     empty = gen.completion_accuracy(steps.where("false"), prompts).collect()[0]
     assert empty["steps"] == 0 and empty["accuracy"] is None
+
+
+def test_last_ngram_probability_by_hand(spark):
+    counts = spark.createDataFrame([(["a"], "b", 3), (["a"], "c", 1)], "context array<string>, token string, ngram_count long")
+    contexts = spark.createDataFrame([(["a"], 4)], "context array<string>, context_count long")
+    histories = [(0, ["x", "a", "b"]), (1, ["a", "z"]), (2, ["q", "b"]), (3, ["a"]), (4, ["a", "b"])]
+    completions = spark.createDataFrame(histories, "test_index int, history array<string>")
+    rows = gen.last_ngram_probability(completions, counts, contexts, n=2, vocab_size=6).collect()
+    expected = {0: (["a", "b"], 0.4), 1: (["a", "z"], 0.1), 2: (["q", "b"], 1 / 6), 3: (None, None), 4: (["a", "b"], 0.4)}
+    found = {r["test_index"]: (r["predicted_ngram"], r["predicted_probability"]) for r in rows}
+    assert found.keys() == expected.keys()
+    assert all(found[k] == (gram, p if p is None else pytest.approx(p)) for k, (gram, p) in expected.items())
