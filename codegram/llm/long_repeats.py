@@ -15,7 +15,6 @@ lengths of neighbouring suffixes in increasing order.  The search stops at
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
