@@ -28,6 +28,8 @@ from codegram.operators.ngrams import ORDERS, gram_context, gram_rows, padded
 
 SMOOTHING = 1.0
 TIE_DECIMALS = 9
+LOG_DECIMALS = "decimal(18,12)"
+FREQUENT_KEYS = 1000
 
 
 def _check_params(k: float, vocab_size: int) -> None:
@@ -42,23 +44,111 @@ def probability(c: Column, big_c: Column, k: float, vocab_size: Column | int) ->
     return (c.cast("double") + F.lit(k)) / (big_c.cast("double") + F.lit(k) * v.cast("double"))
 
 
+def frequent_rows(table: DataFrame, count_col: str) -> DataFrame:
+    """The rows of a count table that hold at least 1/``FREQUENT_KEYS`` of the total, so at most that many."""
+    total = table.agg(F.sum(count_col)).first()[0] or 0
+    return table.where(F.col(count_col) * FREQUENT_KEYS >= total)
+
+
+def with_count(grams: DataFrame, table: DataFrame, keys: list[str], count_col: str) -> DataFrame:
+    """Left join of n-grams to a count table on ``keys`` (``context`` among them); absent keys count 0.
+
+    Every line has the all-start context, so frequent keys are looked up in a
+    broadcast table.  Their rows then go on under a context that is one item
+    too long to match, which spreads them over all tasks of the join.
+    """
+    table = table.select(*keys, count_col)
+    known = F.broadcast(frequent_rows(table, count_col).withColumnRenamed(count_col, "_known"))
+    own = F.xxhash64(*grams.columns).cast("string")
+    away = F.when(F.col("_known").isNotNull(), F.array_append("context", own)).otherwise(F.col("context"))
+    rows = grams.join(known, keys, "left").withColumn("_context", away)
+    others = [k for k in keys if k != "context"]
+    found = table.withColumnRenamed("context", "_context")
+    return rows.join(found, ["_context", *others], "left").select(
+        *grams.columns, F.coalesce("_known", count_col, F.lit(0)).alias(count_col)
+    )
+
+
 def ngram_probability(
     grams: DataFrame, counts: DataFrame, contexts: DataFrame, vocab_size: int, k: float = SMOOTHING
 ) -> DataFrame:
-    """Adds ``probability`` to scored n-grams (…, context, token).
+    """Adds ``ngram_count`` and ``probability`` to scored n-grams (…, context, token).
 
     ``counts`` is (context, token, ngram_count) and ``contexts`` is
-    (context, context_count), both of one order.  Left joins keep every scored
-    row; AQE splits a skewed join key (the all-start context) across tasks.
+    (context, context_count), both of one order.
     """
     _check_params(k, vocab_size)
-    scored = grams.join(counts.select("context", "token", "ngram_count"), ["context", "token"], "left").join(
-        contexts.select("context", "context_count"), ["context"], "left"
+    scored = with_count(grams, counts, ["context", "token"], "ngram_count")
+    scored = with_count(scored, contexts, ["context"], "context_count")
+    chance = probability(F.col("ngram_count"), F.col("context_count"), k, vocab_size)
+    return scored.withColumn("probability", chance).drop("context_count")
+
+
+def line_scores(scored: DataFrame, id_col: str = "line_id") -> DataFrame:
+    """Per line: n-grams, how many are unseen in training, perplexity, and the least likely token.
+
+    Takes (id, pos, token, ngram_count, probability).  Logarithms are summed as
+    decimals, so equal lines score equally in whatever order rows arrive.
+    """
+    mean = F.sum(F.log("probability").cast(LOG_DECIMALS)).cast("double") / F.count("pos")
+    oddest = F.min(F.struct("probability", "pos", "token"))
+    return (
+        scored.groupBy(id_col)
+        .agg(
+            F.count("pos").alias("ngrams"),
+            F.count_if(F.col("ngram_count") == 0).alias("unseen"),
+            F.exp(-mean).alias("perplexity"),
+            oddest.alias("_oddest"),
+        )
+        .withColumns({"oddest_pos": F.col("_oddest.pos"), "oddest_token": F.col("_oddest.token")})
+        .drop("_oddest")
+    )
+
+
+def learning_curve(
+    ranked: DataFrame, train_rows: int, vocab_size: int, n: int, steps: int = 10, k: float = SMOOTHING
+) -> DataFrame:
+    """(step, n, train_rows, unseen, perplexity) as the training part grows in ``steps`` equal steps.
+
+    ``ranked`` is (tokens, split, rank).  Each eval n-gram is scored at every
+    step under the counts of the train rows with rank < floor(step * train_rows
+    / steps).  All steps come from one aggregation, with a count per step.
+    """
+    _check_params(k, vocab_size)
+    ends = [s * train_rows // steps for s in range(1, steps + 1)]
+    is_train = F.col("split") == "train"
+    rows = ranked.where(F.col("split").isin("train", "eval")).select(
+        F.when(is_train, F.col("rank")).alias("_rank"), (~is_train).cast("long").alias("_ev"), "tokens"
+    )
+    grams = _keyed_grams(rows, [n], "tokens", ["_rank", "_ev"], False)
+    seen = [F.count_if(F.col("_rank") < end).alias(f"c{s}") for s, end in enumerate(ends)]
+    per_gram = grams.groupBy("ctx", "token").agg(F.sum("_ev").alias("m"), *seen)
+    m = F.col("m")
+    sums = []
+    for s in range(steps):
+        c = F.col(f"c{s}")
+        sums += [
+            F.sum(c).alias(f"C{s}_all"),
+            F.sum(m * F.log(c + F.lit(k))).alias(f"A{s}"),
+            F.sum(F.when(c == 0, m).otherwise(0)).alias(f"U{s}"),
+        ]
+    per_ctx = per_gram.groupBy("ctx").agg(F.sum("m").alias("M"), *sums).where(F.col("M") > 0)
+    kv = float(k) * float(vocab_size)
+    points = F.array(*[
+        F.struct(
+            F.lit(s + 1).alias("step"),
+            F.lit(ends[s]).cast("long").alias("train_rows"),
+            F.col(f"U{s}").alias("unseen"),
+            (F.col(f"A{s}") - F.col("M") * F.log(F.col(f"C{s}_all") + F.lit(kv))).alias("ll"),
+        )
+        for s in range(steps)
+    ])
+    return (
+        per_ctx.select("M", F.inline(points))
+        .groupBy("step", "train_rows")
+        .agg(F.sum("unseen").alias("unseen"), F.exp(-F.sum("ll") / F.sum("M")).alias("perplexity"))
+        .select("step", F.lit(n).alias("n"), "train_rows", "unseen", "perplexity")
     )
-    return scored.withColumn(
-        "probability",
-        probability(F.coalesce("ngram_count", F.lit(0)), F.coalesce("context_count", F.lit(0)), k, vocab_size),
-    ).drop("ngram_count", "context_count")
 
 
 def _keyed_grams(corpus: DataFrame, orders: list[int], tokens_col: str, flag_cols: list[str], exact_keys: bool) -> DataFrame:

@@ -107,6 +107,36 @@ def complete(
     return Completions(prompts, steps, completions, candidates)
 
 
+def complete_prompts(
+    model: ms.Model,
+    prompts: DataFrame,
+    id_col: str = "line_id",
+    max_tokens: int = gen.MAX_TOKENS,
+    k: float = score.SMOOTHING,
+    seed: int = gen.DRAW_SEED,
+) -> DataFrame:
+    """Complete any table of (id, prompt) with a stored model; adds ``drawn`` and ``probabilities``.
+
+    Ids are unique; there may be as many prompts as the corpus has lines.  The
+    same seed gives the same draws.
+    """
+    n = model.best_n()
+    counts = model.ngram_counts.where(F.col("n") == n).drop("n")
+    rows = prompts.select(F.col(id_col).alias("test_index"), "prompt")
+    steps = gen.generate_steps(rows, counts, ng.candidate_tokens(model.vocabulary), n, k, max_tokens, seed)
+    return gen.join_steps(rows, steps).withColumnRenamed("test_index", id_col)
+
+
+def score_lines(model: ms.Model, corpus: DataFrame, id_col: str = "line_id", k: float = score.SMOOTHING) -> DataFrame:
+    """Score each line of (id, tokens) with a stored model: see :func:`codegram.operators.score.line_scores`."""
+    n = model.best_n()
+    counts = model.ngram_counts.where(F.col("n") == n)
+    contexts = model.context_counts.where(F.col("n") == n)
+    grams = ng.padded_ngrams(corpus, n, id_col)
+    scored = score.ngram_probability(grams, counts, contexts, model.vocabulary.count(), k)
+    return score.line_scores(scored, id_col)
+
+
 def complete_by_order(
     run: TrainedRun,
     id_col: str = "line_id",

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from codegram.operators import generate as gen
 from codegram.operators import ngrams as ng
+from codegram.operators import clean as cl
 from codegram.operators import score
+from codegram.operators import split as sp
+from codegram.operators import tokens as tk
 from codegram.plans import experiment as ex
 from codegram.plans import method_jobs as mj
 from codegram.plans import token_jobs as tj
 from codegram.session import new_run_dir
-from codegram.sources import csv_io, reports
+from codegram.sources import csv_io, model_store, reports
 from codegram.sources.tables import read_methods
 
 
@@ -49,7 +52,7 @@ def evaluate_in_sample_tokens(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def ngram_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(line_id, pos, probability) of every order-3 eval n-gram under the train counts."""
-    splits = tj.corpus_splits(spark, tables_dir)
+    splits = ex.write_splits(tj.corpus(spark, tables_dir), new_run_dir(spark, "scored"))
     train = splits.where(F.col("split") == "train")
     counts = ng.ngram_counts(train, [3]).drop("n")
     contexts = ng.context_counts(counts.withColumn("n", F.lit(3))).drop("n")
@@ -140,16 +143,69 @@ def write_predictions_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.json(path)
 
 
-def run_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned methods to saved model and written predictions; returns the predictions read back."""
-    run = ex.train_select_order(spark, mj.code_corpus(spark, tables_dir), id_col="method_id")
-    done = ex.complete(run, id_col="method_id")
+def _experiment(spark: SparkSession, corpus: DataFrame, id_col: str) -> DataFrame:
+    run = ex.train_select_order(spark, corpus, id_col=id_col)
+    done = ex.complete(run, id_col=id_col)
     path = f"{run.run_dir}/predictions"
     reports.write_predictions_json(done.steps, path)
     reports.write_report_json(run.sweep, ex.completion_records(run, done), f"{run.run_dir}/report")
     return spark.read.json(path)
 
 
+def run_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From corpus to saved model and written predictions, for the mined methods and the tokenized lines.
+
+    Returns both files of predictions, read back, with the ``corpus`` each is from.
+    """
+    methods = _experiment(spark, mj.code_corpus(spark, tables_dir), "method_id")
+    lines = _experiment(spark, tj.corpus(spark, tables_dir), "line_id")
+    return methods.withColumn("corpus", F.lit("methods")).unionByName(
+        lines.withColumn("corpus", F.lit("token_lines")), allowMissingColumns=True
+    )
+
+
+def train_from_methods_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the methods CSV, then clean, tokenize, split and train from that file alone.
+
+    Returns each order's perplexity with the sizes of the splits and the vocabulary.
+    """
+    path = new_run_dir(spark, "csv-training") + "/methods_csv"
+    columns = ("method_id", "commit_hash", "file_name", "method_name", "code", "commit_link")
+    csv_io.write_methods_csv(read_methods(spark, tables_dir, *columns).orderBy("method_id"), path)
+    records = csv_io.read_methods_csv_in_order(spark, path).select("method_id", "code")
+    run = ex.train_select_order(spark, tk.tokenize_code(cl.clean_corpus(records)), id_col="method_id")
+    sizes = sp.split_sizes(run.splits).select(*[F.col(s).alias(f"{s}_methods") for s in ("train", "eval", "test")])
+    return run.sweep.crossJoin(F.broadcast(sizes)).select(
+        "n", "train_methods", "eval_methods", "test_methods", "vocab_size", "perplexity", "is_best"
+    )
+
+
+def _stored_model(spark: SparkSession, run: ex.TrainedRun) -> model_store.Model:
+    return model_store.load_model(spark, f"{run.run_dir}/model")
+
+
+def complete_given_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(line_id, prompt, drawn, probabilities): the second half of every test line, drawn from the stored model."""
+    run = _token_run(spark, tables_dir)
+    half = F.slice("tokens", F.lit(1), F.floor(F.size("tokens") / 2).cast("int"))
+    prompts = run.splits.where(F.col("split") == "test").select("line_id", half.alias("prompt"))
+    return ex.complete_prompts(_stored_model(spark, run), prompts)
+
+
+def score_methods_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line its split, perplexity under the stored model, unseen n-grams and least likely token."""
+    run = _token_run(spark, tables_dir)
+    scores = ex.score_lines(_stored_model(spark, run), run.splits)
+    return run.splits.select("line_id", "split").join(scores, "line_id")
+
+
+def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(step, n, train_rows, unseen, perplexity) as the training part grows to its full size in ten steps."""
+    run = _token_run(spark, tables_dir)
+    train_rows = sp.split_sizes(run.splits).first()["train"]
+    return score.learning_curve(sp.seeded_shuffle(run.splits), train_rows, run.vocab_size, run.best_n)
+
+
 def token_lines_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stripped, non-blank lines written as a 'Method Code' CSV and read back."""
     path = new_run_dir(spark, "token_csv") + "/methods_csv"

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from codegram.sources.listings import numbered
+
 FIVE = (
     ("commit_hash", "Commit Hash"),
     ("file_name", "File Name"),
@@ -74,6 +76,13 @@ def read_methods_csv(spark: SparkSession, path: str, with_branch: bool = False)
     return from_csv_frame(_reader(spark, cols).csv(path), cols)
 
 
+def read_methods_csv_in_order(spark: SparkSession, path: str, id_col: str = "method_id") -> DataFrame:
+    """The five columns and ``id_col``, each record's place in the files from 0, as training needs an id."""
+    names = [name for name, _ in FIVE]
+    records = _reader(spark, FIVE).csv(path).select(*[F.col(f"`{header}`").alias(name) for name, header in FIVE], "_metadata")
+    return numbered(records, id_col).select(id_col, *names)
+
+
 def append_by_repository(
     df: DataFrame, path: str, with_branch: bool = True, repo_col: str = "repo_ord", order: str | None = None
 ) -> None:

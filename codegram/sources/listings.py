@@ -9,7 +9,7 @@ from codegram.functions.text import strip_ws
 from codegram.operators.revisions import GITHUB, number_in_order
 
 
-def _numbered(rows: DataFrame, column: str) -> DataFrame:
+def numbered(rows: DataFrame, column: str) -> DataFrame:
     """Number the rows of files by their place: by file name, part of the file, and row, from 0."""
     placed = rows.select(
         "*",
@@ -27,7 +27,7 @@ def read_text_corpus(spark: SparkSession, path: str) -> DataFrame:
     doesn't depend on how the reading is divided, and text added at the end
     changes no earlier id.  A line ends at LF, CR LF or a lone CR.
     """
-    lines = _numbered(spark.read.text(path), "line_id")
+    lines = numbered(spark.read.text(path), "line_id")
     return lines.select("line_id", strip_ws(F.col("value")).alias("code")).where(F.length("code") > 0)
 
 
@@ -45,5 +45,5 @@ def read_repo_list(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    named = _numbered(records.select(F.col("name").alias("repo"), "_metadata"), "position")
+    named = numbered(records.select(F.col("name").alias("repo"), "_metadata"), "position")
     return named.select("position", "repo", F.concat(F.lit(GITHUB), F.col("repo")).alias("url"))
