@@ -10,8 +10,9 @@
   takes the smallest stored id of each code, and ``compact_dedup_table`` writes
   that back as a single version.  Neither job keeps streaming state.
 * ``merge_ngram_counts`` -- batches of corpus lines are counted and merged
-  into a stored count table; every merged batch is logged, and a batch found
-  in the log is skipped, so re-merging after a restart changes nothing.
+  into a stored count table, of which only the buckets with contexts of the
+  batch are rewritten; every merged batch is logged, and a batch found in the
+  log is skipped, so re-merging after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -22,9 +23,12 @@ from pyspark.sql import functions as F
 from codegram.operators import ngrams as ng
 from codegram.operators import revisions as rv
 from codegram.operators import tokens as tk
-from codegram.session import new_run_dir
+from codegram.session import materialize, new_run_dir
 from codegram.sources.tables import read_if_written, read_table, table_path
 
+COUNT_BUCKETS = 64
+STORED_COUNTS = "context array<string>, token string, ngram_count long, version int, bucket int"
+
 
 def _stored_before(batch: DataFrame, target: str, batch_id: int) -> DataFrame | None:
     """What batches before this one have stored."""
@@ -90,36 +94,48 @@ def batch_counts(lines: DataFrame, n: int = 3) -> DataFrame:
     return grams.groupBy("context", "token").agg(F.count(F.lit(1)).alias("ngram_count"))
 
 
-def merge_ngram_counts(spark: SparkSession, lines: DataFrame, batch_id: str, store: str, n: int = 3) -> bool:
+def _stored_counts(spark: SparkSession, store: str) -> DataFrame:
+    """(bucket, context, token, ngram_count): each bucket as the last merge that touched it left it."""
+    log = spark.read.parquet(f"{store}/log").where(F.col("bucket").isNotNull())
+    latest = log.groupBy("bucket").agg(F.max("version").alias("version"))
+    counts = spark.read.schema(STORED_COUNTS).parquet(f"{store}/counts")
+    return counts.join(F.broadcast(latest), ["version", "bucket"]).drop("version")
+
+
+def merge_ngram_counts(
+    spark: SparkSession, lines: DataFrame, batch_id: str, store: str, n: int = 3, buckets: int = COUNT_BUCKETS
+) -> bool:
     """Merge one batch into the store; False when the batch was merged before.
 
-    The store holds ``counts/version=<k>`` tables and a ``log`` of merged
-    batches with the version each produced.  A merge writes version k+1
-    (old counts plus the batch's, summed per key) before logging the batch,
-    so a stop in between leaves the log at version k and the retry redoes
-    the same merge.
+    Merge number v writes the buckets it touches, old counts plus the batch's,
+    to ``counts/version=<v>/bucket=<b>``, and then logs the batch with those
+    buckets in one file.  A stop in between leaves the log as it was, and the
+    retry writes version v again.  ``buckets`` stays the same for a store.
     """
-    log, logged, version = read_if_written(spark, f"{store}/log"), False, 0
+    log, version = read_if_written(spark, f"{store}/log"), 1
+    if log is not None:
+        if not log.where(F.col("batch_id") == batch_id).isEmpty():
+            return False
+        version += log.agg(F.max("version")).first()[0]
+    bucket = F.pmod(F.xxhash64("context"), F.lit(buckets)).cast("int")
+    fresh = batch_counts(lines, n).withColumn("bucket", bucket)
+    merged = fresh = materialize(fresh, f"{new_run_dir(spark, 'batch-counts')}/counts")
+    touched = [row["bucket"] for row in fresh.select("bucket").distinct().collect()]
     if log is not None:
-        logged = not log.where(F.col("batch_id") == batch_id).isEmpty()
-        version = log.agg(F.max("version")).first()[0] or 0
-    if logged:
-        return False
-    fresh = batch_counts(lines, n)
-    if version > 0:
-        old = spark.read.parquet(f"{store}/counts/version={version}")
-        fresh = old.unionByName(fresh).groupBy("context", "token").agg(F.sum("ngram_count").alias("ngram_count"))
-    fresh.write.mode("overwrite").parquet(f"{store}/counts/version={version + 1}")
-    spark.createDataFrame([(batch_id, version + 1)], "batch_id string, version int").write.mode("append").parquet(
-        f"{store}/log"
+        old = _stored_counts(spark, store).where(F.col("bucket").isin(touched))
+        merged = old.unionByName(fresh).groupBy("bucket", "context", "token").agg(F.sum("ngram_count").alias("ngram_count"))
+    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+        f"{store}/counts/version={version}"
     )
+    entries = [(batch_id, version, b) for b in touched or [None]]
+    entries = spark.createDataFrame(entries, "batch_id string, version int, bucket int")
+    entries.coalesce(1).write.mode("append").parquet(f"{store}/log")
     return True
 
 
 def read_ngram_counts(spark: SparkSession, store: str) -> DataFrame:
-    """(context, token, ngram_count, context_count) of the latest version."""
-    version = spark.read.parquet(f"{store}/log").agg(F.max("version")).collect()[0][0]
-    counts = spark.read.parquet(f"{store}/counts/version={version}")
+    """(context, token, ngram_count, context_count) over all merged batches."""
+    counts = _stored_counts(spark, store)
     contexts = counts.groupBy("context").agg(F.sum("ngram_count").alias("context_count"))
     return counts.join(contexts, "context").select(
         "context", "token", F.col("ngram_count").cast("long"), F.col("context_count").cast("long")

@@ -1,9 +1,11 @@
 """Cleaning filters, white space, Java tokens and comment removal on rows built here."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
-from codegram.functions.javalex import exact_java_tokens, java_tokens, strip_java_comments
+from codegram.functions.javalex import java_tokens, strip_java_comments
 from codegram.functions.text import collapse_ws, ws_tokens
 from codegram.operators import clean as cl
 
@@ -89,6 +91,24 @@ def test_native_tokens(spark, text, expected):
     assert row["k"] == expected
 
 
+def exact_java_tokens(normalized):
+    """The installed Pygments Java lexer over Arrow batches (one lexer per batch)."""
+    @pandas_udf("array<string>")
+    def _lex(texts: pd.Series) -> pd.Series:
+        from pygments.lexers import get_lexer_by_name
+
+        lexer = get_lexer_by_name("java")
+
+        def one(text):
+            if text is None:
+                return None
+            return [v.strip() for _, v in lexer.get_tokens(text) if v.strip() != ""]
+
+        return texts.map(one)
+
+    return _lex(normalized)
+
+
 def test_native_tokens_equal_lexer_on_methods(spark, data_dir):
     rows = spark.read.parquet(f"{data_dir}/sf0.001/methods.parquet").where("code is not null")
     rows = rows.union(spark.read.parquet(f"{data_dir}/odd/methods.parquet").where("code is not null"))

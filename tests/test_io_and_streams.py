@@ -126,3 +126,18 @@ def test_merge_is_skipped_when_repeated(spark, data_dir):
     whole = inc.batch_counts(lines)
     assert whole.count() == len(after)
     assert whole.agg(F.sum("ngram_count")).collect()[0][0] == sum(r["ngram_count"] for r in after)
+
+
+def test_merge_rewrites_only_its_own_buckets(spark):
+    store = tempfile.mkdtemp(prefix="store-")
+    first = spark.createDataFrame([(1, "a b c d e f g h"), (2, "i j k l m n")], "line_id long, line string")
+    second = spark.createDataFrame([(3, "a b")], "line_id long, line string")
+    empty = second.where("false")
+    assert all(inc.merge_ngram_counts(spark, rows, name, store) for name, rows in (("1", first), ("2", second), ("3", empty)))
+    versions = spark.read.parquet(f"{store}/counts").groupBy("version").agg(F.count_distinct("bucket").alias("buckets"))
+    written = {r["version"]: r["buckets"] for r in versions.collect()}
+    assert written[2] <= 3 < written[1] and 3 not in written
+    got = {(*r["context"], r["token"]): (r["ngram_count"], r["context_count"]) for r in inc.read_ngram_counts(spark, store).collect()}
+    assert len(got) == 17
+    assert got["<s>", "<s>", "a"] == (2, 3)
+    assert got["a", "b", "c"] == got["a", "b", "</s>"] == (1, 2)
