@@ -7,6 +7,11 @@ the comparison to the contexts that they know.  A word's score is the
 difference of its two log-likelihoods; a text's evidence is the sum over its
 words divided by their number, and the strongest words in it.  A logistic
 curve fitted on labelled texts turns the evidence into a score from 0 to 1.
+
+Every run seen in training counts.  The common ones go to all tasks, which
+settle most words at once; words with a rarer run are scored by a join with the
+table of the rest, which may grow with the training texts.  A bitmap of that
+table tells most runs that training never saw from rare ones without a join.
 """
 
 from __future__ import annotations
@@ -25,22 +30,39 @@ from codegram.llm.words import Texts, batch_runs, distinct_words, row_runs
 
 ORDER = 6
 DISCOUNT = 0.75
-#: Runs of bytes with a smaller share of either class are left to the shared
-#: lower-order counts.  At most 2 / RARE runs can reach it, which bounds the model.
-RARE = 5e-7
+#: About how many runs of bytes, the most frequent ones, every task holds; all others are looked up by a join.
+COMMON_RUNS = 1 << 21
+#: Size of the bitmap of the other runs, as a power of two.  More runs make more needless look-ups, not other scores.
+BITMAP = 27
 #: Labelled texts, at most, that the logistic curve is fitted on.
 FIT_ROWS = 50_000
 FEATURES = 3
 PART_BYTES = 1 << 20
 
 
-class Model(NamedTuple):
-    """Log-likelihood differences of byte runs and of contexts, both by sorted hash, and the logistic curve."""
+#: What tasks find out about a text: sums over its settled words, and what is left to look up.
+FOUND = (
+    "total double, words long, highest double, strong double, open array<long>, "
+    "missing array<struct<word: long, at: int, run: long, context: long, rest: double, known: double>>"
+)
+
+
+class Common(NamedTuple):
+    """Log-likelihood differences of the common byte runs and contexts, both by sorted hash, and a bitmap of the others."""
 
     runs: np.ndarray
     run_scores: np.ndarray
     contexts: np.ndarray
     context_scores: np.ndarray
+    others: np.ndarray
+
+
+class Model(NamedTuple):
+    """The common runs and contexts, tables (key, score) of all others, and the logistic curve."""
+
+    common: Common
+    runs: DataFrame
+    contexts: DataFrame
     curve: np.ndarray
 
 
@@ -85,7 +107,7 @@ def _count_runs(labelled: DataFrame) -> DataFrame:
 
 
 def _differences(work: Work, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Log-likelihood difference of each run seen often enough, and of an unseen byte after each context."""
+    """Log-likelihood difference of each run, and of an unseen byte after each context; ``common`` marks the common ones."""
     held = lambda count: F.greatest(count - DISCOUNT, F.lit(0.0))
     lower = runs.groupBy("lower", "lower_context").agg(F.count("*").alias("before"))
     totals = lower.groupBy("lower_context").agg(F.sum("before").alias("all_before"), F.count("*").alias("followers"))
@@ -106,13 +128,33 @@ def _differences(work: Work, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.log(own + F.col(f"{side}_rest") * F.col("shared"))
 
     whole = contexts.agg(F.sum("toxic_all").alias("toxic"), F.sum("ordinary_all").alias("ordinary")).first()
-    often = lambda suffix: (F.col(f"toxic{suffix}") >= RARE * (whole["toxic"] or 0)) & (F.col(f"toxic{suffix}") > 0) | (
-        F.col(f"ordinary{suffix}") >= RARE * (whole["ordinary"] or 0)
-    ) & (F.col(f"ordinary{suffix}") > 0)
-    scored = runs.where(often("")).join(contexts, "context").join(lower, ["lower", "lower_context"])
-    scored = scored.select(F.col("run").alias("key"), (likelihood("toxic") - likelihood("ordinary")).alias("score"))
+    share = lambda suffix: F.greatest(*[F.col(side + suffix) / max(whole[side] or 0, 1) for side in ("toxic", "ordinary")])
+    count, least = runs.count(), -1.0
+    if count > COMMON_RUNS:
+        least = runs.agg(F.percentile_approx(share(""), 1 - COMMON_RUNS / count)).first()[0]
+    scored = runs.join(contexts, "context").join(lower, ["lower", "lower_context"])
+    difference = likelihood("toxic") - likelihood("ordinary")
     rest = F.log("toxic_rest") - F.log("ordinary_rest")
-    return scored, contexts.where(often("_all")).select(F.col("context").alias("key"), rest.alias("score"))
+    return (
+        scored.select(F.col("run").alias("key"), difference.alias("score"), (share("") > least).alias("common")),
+        contexts.select(F.col("context").alias("key"), rest.alias("score"), (share("_all") > least).alias("common")),
+    )
+
+
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """One bit for each value of the first ``BITMAP`` bits of a key, set if a key has it."""
+    first = f"shiftrightunsigned(key, {64 - BITMAP})"
+    place, bit = F.expr(f"shiftrightunsigned({first}, 6)"), F.expr(f"shiftleft(1L, cast({first} & 63 as int))")
+    found = keys.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bits = np.zeros(1 << BITMAP - 6, np.int64)
+    bits[found["place"].to_numpy(np.int64)] = found["bits"]
+    return bits.view(np.uint64)
+
+
+def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for keys that are surely not among those of the bitmap."""
+    first = keys.view(np.uint64) >> np.uint64(64 - BITMAP)
+    return (bits[first >> np.uint64(6)] >> (first & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _look_up(keys: np.ndarray, scores: np.ndarray, wanted: np.ndarray, missing: np.ndarray) -> np.ndarray:
@@ -122,42 +164,98 @@ def _look_up(keys: np.ndarray, scores: np.ndarray, wanted: np.ndarray, missing:
     return np.where(keys[at] == wanted, scores[at], missing)
 
 
-def _evidence(column: pa.Array, model: Model) -> np.ndarray:
-    """Of each text: mean word score, highest word score, and the mean of scores of one nat or more."""
+def _settle(column: pa.Array, common: Common) -> list[pa.Array]:
+    """The columns ``FOUND`` of each text.
+
+    A word is open if one of its runs or contexts may be among the rare ones.
+    Those runs are listed once, with the text in which the word comes first.
+    """
     distinct, words, bounds = distinct_words(pc.utf8_lower(column))
-    by_word = np.zeros(len(distinct))
+    by_word, keys, is_open = np.zeros(len(distinct)), np.zeros(len(distinct), np.int64), np.zeros(len(distinct), bool)
+    empty = pc.equal(distinct, "").to_numpy(zero_copy_only=False)
+    kinds = (np.int64, np.int32, np.int64, np.int64, np.float64)
+    missing = [[np.empty(0, kind)] for kind in kinds]
     for owner, texts, start, end in _byte_runs(distinct):
+        part = slice(owner[0], owner[-1] + 1)
         context, run = (texts.range_hashes(start, e).view(np.int64) for e in (end - 1, end))
-        rest = _look_up(model.contexts, model.context_scores, context, np.zeros(len(owner)))
-        score = _look_up(model.runs, model.run_scores, run, rest)
-        by_word[owner[0] : owner[-1] + 1] = np.bincount(owner - owner[0], score)
-    by_word[pc.equal(distinct, "").to_numpy(zero_copy_only=False)] = 0
-    own, count = by_word[words], np.maximum(np.diff(bounds), 1)
+        score = _look_up(common.runs, common.run_scores, run, np.full(len(owner), np.nan))
+        left = np.flatnonzero(np.isnan(score) & ~empty[owner])
+        rest = _look_up(common.contexts, common.context_scores, context[left], np.full(len(left), np.nan))
+        rare = _may_hold(common.others, run[left]) | np.isnan(rest) & _may_hold(common.others, context[left])
+        rest = np.nan_to_num(rest)
+        score[left[~rare]] = rest[~rare]
+        left, rest = left[rare], rest[rare]
+        by_word[part] = np.bincount(owner - owner[0], np.nan_to_num(score))
+        keys[part] = texts.range_hashes(texts.starts, texts.ends).view(np.int64)
+        is_open[owner[left]] = True
+        at = (end[left] - texts.starts[owner[left] - owner[0]]).astype(np.int32)
+        for column_parts, values in zip(missing, (owner[left], at, run[left], context[left], rest), strict=True):
+            column_parts.append(values)
+    by_word[empty] = 0
+
+    own, later = np.where(is_open, 0.0, by_word)[words], is_open[words]
     total = lambda values: np.diff(np.concatenate(([0.0], np.cumsum(values)))[bounds])
-    highest = np.maximum.reduceat(np.append(own, 0.0), bounds[:-1]) if len(own) else np.zeros(len(count))
+    highest = np.maximum.reduceat(np.append(own, 0.0), bounds[:-1]) if len(own) else np.zeros(len(column))
     highest[np.diff(bounds) == 0] = 0
-    return np.stack((total(own) / count, np.maximum(highest, 0), total(np.where(own >= 1, own, 0)) / count), axis=1)
-
-
-def _with_evidence(docs: DataFrame, model: Model, kinds: str) -> DataFrame:
-    """The columns of ``docs`` other than ``text``, with the evidence or the score if there is a curve."""
+    open_ends = np.concatenate(([0], np.cumsum(later)))[bounds].astype(np.int32)
+    owner, at, run, context, rest = (np.concatenate(m) for m in missing)
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(words), prepend=-1))
+    missing_ends = np.searchsorted(first[owner], bounds).astype(np.int32)
+    listed = {"word": keys[owner], "at": at, "run": run, "context": context, "rest": rest, "known": by_word[owner]}
+    return [
+        pa.array(total(own)),
+        pa.array(np.diff(bounds).astype(np.int64)),
+        pa.array(np.maximum(highest, 0)),
+        pa.array(total(np.where(own >= 1, own, 0))),
+        pa.ListArray.from_arrays(pa.array(open_ends), pa.array(keys[words[later]])),
+        pa.ListArray.from_arrays(
+            pa.array(missing_ends), pa.StructArray.from_arrays([pa.array(v) for v in listed.values()], names=list(listed))
+        ),
+    ]
+
+
+def _with_evidence(work: Work, docs: DataFrame, model: Model) -> DataFrame:
+    """The columns of ``docs`` other than ``text``, with the evidence of each text.
+
+    That is its mean word score, highest word score, and the mean of scores of
+    one nat or more.
+    """
     rest = [c for c in docs.columns if c != "text"]
+    common, names = model.common, [*rest, "total", "words", "highest", "strong", "open", "missing"]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_runs(batches, "text", 1 << 24):
-            found = _evidence(batch.column("text"), model)
-            own = [batch.column(c) for c in rest]
-            if len(model.curve):
-                found = _curve(found, model.curve)[:, None]
-            names = ["score"] if len(model.curve) else [f"e{k}" for k in range(FEATURES)]
-            yield pa.RecordBatch.from_arrays([*own, *[pa.array(c) for c in found.T.copy()]], names=[*rest, *names])
-
-    return map_texts(docs.select(*rest, "text"), score, kinds, rows=5000)
+            columns = [*[batch.column(c) for c in rest], *_settle(batch.column("text"), common)]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in rest)
+    found = map_texts(docs.select(*rest, "text"), settle, f"{kinds}, {FOUND}", rows=5000)
+    found = work.keep(found.withColumn("row", F.monotonically_increasing_id()))
+
+    missing = found.select(F.inline("missing")).dropDuplicates(["word", "at"])
+    missing = missing.join(model.runs.toDF("run", "of_run"), "run", "left")
+    missing = missing.join(model.contexts.toDF("context", "of_context"), "context", "left")
+    own = F.max("known") + F.sum(F.coalesce("of_run", "of_context", "rest"))
+    scored = missing.groupBy("word").agg(own.alias("own"))
+    late = found.select("row", F.explode("open").alias("word")).join(scored, "word").groupBy("row")
+    late = late.agg(
+        F.sum("own").alias("late_total"),
+        F.max("own").alias("late_highest"),
+        F.sum(F.when(F.col("own") >= 1, F.col("own")).otherwise(0.0)).alias("late_strong"),
+    )
+    number = F.greatest("words", F.lit(1))
+    whole = lambda name: F.col(name) + F.coalesce(f"late_{name}", F.lit(0.0))
+    evidence = whole("total") / number, F.greatest("highest", "late_highest"), whole("strong") / number
+    return found.join(late, "row", "left").select(*rest, *[e.alias(f"e{k}") for k, e in enumerate(evidence)])
 
 
-def _curve(evidence: np.ndarray, curve: np.ndarray) -> np.ndarray:
-    mean, scale, weights = curve[:FEATURES], curve[FEATURES : 2 * FEATURES], curve[2 * FEATURES :]
-    return 1 / (1 + np.exp(-np.clip((evidence - mean) / scale @ weights[1:] + weights[0], -500, 500)))
+def _curve(curve: np.ndarray) -> Column:
+    """The score from the columns of the evidence."""
+    mean, scale, weights = np.split(curve, [FEATURES, 2 * FEATURES])
+    sums = F.lit(float(weights[0]))
+    for k in range(FEATURES):
+        sums += (F.col(f"e{k}") - float(mean[k])) / float(scale[k]) * float(weights[k + 1])
+    return 1 / (1 + F.exp(-sums))
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -188,11 +286,12 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: s
     )
     for_curve = F.pmod("part", F.lit(5)) == 0
     runs = work.keep(_count_runs(rows.where(~for_curve).select("text", "toxic")))
-    tables = [t.toPandas().sort_values("key") for t in _differences(work, runs)]
-    arrays = [t[c].to_numpy() for t in tables for c in ("key", "score")]
-    bare = Model(*arrays, np.empty(0))
-    kinds = "toxic int, part long, " + ", ".join(f"e{k} double" for k in range(FEATURES))
-    sample = _with_evidence(rows.where(for_curve), bare, kinds).orderBy("part").limit(FIT_ROWS).toPandas()
+    tables = [work.keep(t) for t in _differences(work, runs)]
+    common = [t.where("common").select("key", "score").toPandas().sort_values("key") for t in tables]
+    others = [t.where("not common").select("key", "score") for t in tables]
+    arrays = [t[c].to_numpy() for t in common for c in ("key", "score")]
+    bare = Model(Common(*arrays, _bitmap(others[0].union(others[1]))), *others, np.empty(0))
+    sample = _with_evidence(work, rows.where(for_curve), bare).orderBy("part").limit(FIT_ROWS).toPandas()
     evidence = sample[[f"e{k}" for k in range(FEATURES)]].to_numpy(float)
     return bare._replace(curve=_fit_curve(evidence, sample["toxic"].to_numpy(float)))
 
@@ -204,5 +303,5 @@ def toxicity_scores(docs: DataFrame, model: Model, key: str = "doc_id", text: st
     rows get equal scores.
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    scored = _with_evidence(rows, model, f"id {rows.schema['id'].dataType.simpleString()}, score double")
+    scored = _with_evidence(Work(docs.sparkSession, "toxicity-scores"), rows, model).select("id", _curve(model.curve).alias("score"))
     return scored.select(F.col("id").alias(key), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
