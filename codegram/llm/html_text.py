@@ -25,9 +25,10 @@ MARKUP = re.compile(
     r"""|<([a-z][^\s/>]*+)((?:[^>"']|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)>?""",
     re.S | re.I,
 )
-CONCEALED = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=[^>]*?(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-SPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.I)
-START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(-?\d{1,9})""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""")
+CONCEALED = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+SPAN = re.compile(r"\s*(\d{1,3})")
+START = re.compile(r"\s*(-?\d{1,9})")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
@@ -63,7 +64,10 @@ class Element:
     __slots__ = ("tag", "attributes", "children")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.children = tag, attributes, []
+        self.tag, self.children = tag, []
+        self.attributes: dict[str, str] = {}
+        for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
+            self.attributes.setdefault(name.lower(), unescape("".join(values)))
 
 
 def parse(html: str) -> Element:
@@ -178,13 +182,14 @@ def _cells(table: Element) -> Iterator[list[str]]:
                     continue
                 inner = Layout()
                 _write(cell, inner)
-                span = SPAN.search(cell.attributes)
+                span = SPAN.match(cell.attributes.get("colspan", ""))
                 row += [" ".join(inner.text().split()), *[""] * (int(span[1]) - 1 if span else 0)]
             yield row
 
 
 def _unseen(element: Element) -> bool:
-    return element.tag in UNSEEN or bool(element.attributes and CONCEALED.search(element.attributes))
+    own = element.attributes
+    return element.tag in UNSEEN or "hidden" in own or bool(CONCEALED.search(own.get("style", "")))
 
 
 def _write_table(table: Element, out: Layout) -> None:
@@ -219,7 +224,7 @@ def _write(element: Element, out: Layout) -> None:
         _write_table(element, out)
         out.block(True)
         return
-    number = int(found[1]) if tag == "ol" and (found := START.search(element.attributes)) else 1
+    number = int(found[1]) if tag == "ol" and (found := START.match(element.attributes.get("start", ""))) else 1
     for child in element.children:
         if isinstance(child, str):
             if tag in ("pre", "textarea", "xmp"):
