@@ -30,7 +30,8 @@ CONCEALED = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden
 SPAN = re.compile(r"\s*(\d{1,3})")
 START = re.compile(r"\s*(-?\d{1,9})")
 
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Elements without content.  Of a column group only the end is left out: what follows belongs to the table.
+VOID = {"area", "base", "br", "col", "colgroup", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
 UNSEEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist"}
 #: Blocks with an empty line before and after, and blocks that only start a new line.
@@ -40,6 +41,9 @@ LINED = {
     *{"figcaption", "footer", "form", "header", "html", "legend", "li", "main", "nav", "section", "summary", "tr"},
 }
 ROW_PARTS = {"thead", "tbody", "tfoot"}
+CELLS = {"td", "th"}
+#: What has a place in a table, by parent; all else is written before the table.
+PLACES = {"table": ROW_PARTS | {"tr"}, **dict.fromkeys(ROW_PARTS, {"tr"}), "tr": CELLS}
 #: What a start tag ends, and the elements beyond which it ends nothing.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -105,6 +109,8 @@ def parse(html: str) -> Element:
             tag = found[1].lower()
             if opened[tag]:
                 depth = max(k for k, element in enumerate(stack) if element.tag == tag)
+                if tag == "form" and any(element.tag == "table" for element in stack[depth:]):
+                    continue  # it belongs to a form inside the table, which holds nothing
                 for element in stack[depth:]:
                     opened[element.tag] -= 1
                 del stack[depth:]
@@ -116,6 +122,11 @@ def parse(html: str) -> Element:
                 end({"p"}, BUTTED)
             if tag in IMPLIED_ENDS:
                 end(*IMPLIED_ENDS[tag])
+            if tag in CELLS and stack[-1].tag in PLACES.keys() - {"tr"} and len(stack) < MAX_DEPTH:
+                row = Element("tr")
+                stack[-1].children.append(row)
+                stack.append(row)
+                opened["tr"] += 1
             element = Element(tag, found[3])
             stack[-1].children.append(element)
             if tag in RAW:
@@ -125,7 +136,7 @@ def parse(html: str) -> Element:
                 at = close.start() if close else len(html)
                 if close:
                     at = (html.find(">", at) + 1) or len(html)
-            elif tag not in VOID and len(stack) < MAX_DEPTH:
+            elif tag not in VOID and len(stack) < MAX_DEPTH and not (tag == "form" and stack[-1].tag in PLACES):
                 stack.append(element)
                 opened[tag] += 1
     return root
@@ -171,20 +182,29 @@ class Layout:
 def _cells(table: Element) -> Iterator[list[str]]:
     """Texts of the cells of each row; spanned columns are empty."""
     for child in table.children:
-        if isinstance(child, str) or _unseen(child):
+        if isinstance(child, str) or child.tag not in PLACES[table.tag] or _unseen(child):
             continue
         if child.tag in ROW_PARTS:
             yield from _cells(child)
-        elif child.tag == "tr":
-            row = []
-            for cell in child.children:
-                if isinstance(cell, str) or _unseen(cell):
-                    continue
-                inner = Layout()
-                _write(cell, inner)
-                span = SPAN.match(cell.attributes.get("colspan", ""))
-                row += [" ".join(inner.text().split()), *[""] * (int(span[1]) - 1 if span else 0)]
-            yield row
+            continue
+        row = []
+        for cell in child.children:
+            if isinstance(cell, str) or cell.tag not in CELLS or _unseen(cell):
+                continue
+            inner = Layout()
+            _write(cell, inner)
+            span = SPAN.match(cell.attributes.get("colspan", ""))
+            row += [" ".join(inner.text().split()), *[""] * (int(span[1]) - 1 if span else 0)]
+        yield row
+
+
+def _strays(part: Element) -> Iterator[str | Element]:
+    """Captions, and what has no place in a table, its row groups or its rows."""
+    for child in part.children:
+        if isinstance(child, str) or child.tag not in PLACES[part.tag]:
+            yield child
+        elif child.tag in PLACES and not _unseen(child):
+            yield from _strays(child)
 
 
 def _unseen(element: Element) -> bool:
@@ -193,10 +213,8 @@ def _unseen(element: Element) -> bool:
 
 
 def _write_table(table: Element, out: Layout) -> None:
-    for child in table.children:
-        stray = isinstance(child, str) or child.tag not in ROW_PARTS | {"tr", "col", "colgroup"}
-        if stray:  # captions, and text that has no place in a table
-            out.words(child) if isinstance(child, str) else _write(child, out)
+    for child in _strays(table):
+        out.words(child) if isinstance(child, str) else _write(child, out)
     out.end_line()
     rows = list(_cells(table))
     widths = [0] * max(map(len, rows), default=0)
