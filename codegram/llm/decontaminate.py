@@ -1,15 +1,10 @@
 """Find benchmark items inside documents.
 
-An item is looked for in windows as long as itself.  Items and windows get
-128-bit SimHash fingerprints of their words.  The fingerprint is cut into eight
-blocks: if two fingerprints differ in at most ``RADIUS`` bits, one block differs
-in at most ``RADIUS // 8``, so an index of every block value that near to an
-item's finds all items within the radius.  Each candidate is then compared with
-its window on weighted word shingles, the weight being how often a shingle
-occurs.
-
-Windows that hold none of the items' shingles have a similarity of zero; no
-fingerprint is made for them.
+An item is looked for in windows as long as itself, and compared with them on
+weighted word shingles, the weight being how often a shingle occurs.  A window
+can only be similar enough if a certain number of its shingles are the item's.
+An index from shingles to items counts them, first in the whole document, then
+by window, so that no similar window is missed and few others are compared.
 """
 
 from __future__ import annotations
@@ -23,76 +18,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codegram.llm.tables import Work, broadcast_up_to, empty_table, map_texts
-from codegram.llm.words import BASE, Texts, mix, shingle_hashes, text_runs
+from codegram.llm.words import Texts, shingle_hashes, text_runs
 
-BLOCKS = 8
-RADIUS = 23
 #: Items compared in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 4096
 BROADCAST_BYTES = 1 << 25
 
 
-def _bit_signs(words: np.ndarray) -> np.ndarray:
-    """For each word hash, 128 values of +1 or -1."""
-    halves = np.stack((words, mix(words ^ np.uint64(BASE))), axis=1)
-    return np.unpackbits(halves.view(np.uint8), axis=1).view(np.int8) * np.int8(2) - np.int8(1)
-
-
-def fingerprints(words: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of every window of ``size`` words, as eight 16-bit blocks each."""
-    sums = np.zeros((len(words) + 1, 128), np.int32)
-    np.cumsum(_bit_signs(words), axis=0, out=sums[1:])
-    return _windows(sums, size)
-
-
-def _windows(sums: np.ndarray, size: int) -> np.ndarray:
-    return np.packbits(sums[size:] > sums[:-size], axis=1).view(np.uint16)
-
-
-def _near_blocks(most: int) -> np.ndarray:
-    """All 16-bit patterns with at most ``most`` bits set."""
-    values = np.arange(1 << 16, dtype=np.uint32)
-    return values[np.bitwise_count(values) <= most]
-
-
 class ItemIndex:
-    """Benchmark items with their shingles and the block index of their fingerprints."""
+    """Benchmark items with their shingles, and for each shingle the items that hold it."""
 
-    def __init__(self, items: list[tuple], width: int, radius: int = RADIUS):
+    def __init__(self, items: list[tuple], width: int):
         texts = Texts(pa.array([t for _, t in items], pa.large_string()), lower=True)
         starts, ends = texts.words()
         first, words = texts.first_words(starts), texts.range_hashes(starts, ends)
         own = [words[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
         long_enough = [k for k, w in enumerate(own) if len(w) >= width]
         own = [own[k] for k in long_enough]
-        self.width, self.radius = width, radius
+        self.width = width
         self.keys = [items[k][0] for k in long_enough]
         self.sizes = np.array([len(w) for w in own], np.int64)
         self.shingles = [shingle_hashes(w, width) for w in own]
         self.all_shingles = np.unique(np.concatenate(self.shingles)) if own else np.empty(0, np.uint64)
-        self.marks = np.array([fingerprints(w, len(w))[0] for w in own], np.uint16).reshape(-1, BLOCKS)
-        near = _near_blocks(radius // BLOCKS)
-        self.heads, self.members = [], []
-        for k in range(BLOCKS):
-            values = (self.marks[:, k, None].astype(np.uint32) ^ near).ravel()
-            order = np.argsort(values, kind="stable")
-            self.members.append((order // len(near)).astype(np.int32))
-            self.heads.append(np.searchsorted(values[order], np.arange((1 << 16) + 1)).astype(np.int32))
-
-    def within_radius(self, marks: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """(window, item) pairs of items of ``size`` words whose fingerprints lie within the radius."""
-        pairs = []
-        for k in range(BLOCKS):
-            begin, end = self.heads[k][marks[:, k]], self.heads[k][marks[:, k].astype(np.int64) + 1]
-            count = (end - begin).astype(np.int64)
-            window = np.repeat(np.arange(len(marks)), count)
-            item = self.members[k][np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())]
-            fits = self.sizes[item] == size
-            window, item = window[fits], item[fits]
-            fits = np.bitwise_count(marks[window] ^ self.marks[item]).sum(axis=1) <= self.radius
-            pairs.append(window[fits] * len(self.keys) + item[fits])
-        found = np.unique(np.concatenate(pairs))
-        return found // len(self.keys), found % len(self.keys)
+        #: Numbers of each item's distinct shingles in ``all_shingles``.
+        self.codes = [np.searchsorted(self.all_shingles, np.unique(s)) for s in self.shingles]
+        codes = np.concatenate(self.codes) if own else np.empty(0, np.int64)
+        order = np.argsort(codes, kind="stable")
+        self.members = np.repeat(np.arange(len(own)), [len(c) for c in self.codes])[order]
+        self.heads = np.searchsorted(codes[order], np.arange(len(self.all_shingles) + 1))
+
+    def shared(self, codes: np.ndarray) -> np.ndarray:
+        """For each item, how many of these shingles are among its own."""
+        values, times = np.unique(codes, return_counts=True)
+        begin, count = self.heads[values], self.heads[values + 1] - self.heads[values]
+        at = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        return np.bincount(self.members[at], np.repeat(times, count), len(self.keys))
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -103,22 +63,26 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(in_a, in_b).sum() / np.maximum(in_a, in_b).sum())
 
 
-def _search(words: np.ndarray, hits: np.ndarray, index: ItemIndex, least: float) -> dict[int, tuple[float, int]]:
-    """Best (similarity, first word) for each item found in one text; ``hits`` are words that start a known shingle."""
+def _search(
+    shingles: np.ndarray, hits: np.ndarray, codes: np.ndarray, index: ItemIndex, least: float
+) -> dict[int, tuple[float, int]]:
+    """Best (similarity, first word) for each item found in one text; ``hits`` are the places of known shingles, ``codes`` their numbers."""
     found: dict[int, tuple[float, int]] = {}
-    longest = int(index.sizes.max())
-    for near in np.split(hits, np.flatnonzero(np.diff(hits) > longest) + 1):
-        begin, end = max(0, int(near[0]) - longest), min(len(words), int(near[-1]) + longest)
-        own = words[begin:end]
-        shingles = shingle_hashes(own, index.width)
-        sums = np.zeros((len(own) + 1, 128), np.int32)
-        np.cumsum(_bit_signs(own), axis=0, out=sums[1:])
-        for size in np.unique(index.sizes[index.sizes <= len(own)]).tolist():
-            for window, item in zip(*index.within_radius(_windows(sums, size), size), strict=True):
-                window, item = int(window), int(item)
-                share = weighted_similarity(shingles[window : window + size - index.width + 1], index.shingles[item])
-                if share >= least and share > found.get(item, (0.0, 0))[0]:
-                    found[item] = (share, begin + window)
+    lengths = index.sizes - index.width + 1
+    # Two lists of n shingles that share k have a similarity of k / (2n - k).
+    needed = np.maximum(np.ceil(2 * lengths * least / (1 + least) - 1e-6), 1)
+    for item in np.flatnonzero((index.shared(codes) >= needed) & (lengths <= len(shingles))).tolist():
+        length = int(lengths[item])
+        own = hits[np.isin(codes, index.codes[item])]
+        windows = np.arange(max(0, int(own[0]) - length + 1), min(int(own[-1]), len(shingles) - length) + 1)
+        inside = np.searchsorted(own, windows + length) - np.searchsorted(own, windows)
+        best = (0.0, 0)
+        for window in windows[inside >= needed[item]].tolist():
+            there = shingles[window : window + length]
+            share = weighted_similarity(there, index.shingles[item])
+            rank = share, int((there == index.shingles[item]).sum())
+            if share >= least and rank > best:
+                best, found[item] = rank, (share, window)
     return found
 
 
@@ -134,7 +98,8 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row per document and item found in it: both keys, ``first_word``, ``n_words`` and ``similarity``.
 
-    The place is that of the most similar window.  Items are taken to the
+    The place is that of the most similar window, and among equals of the one
+    with the most shingles in the same place as in the item.  Items are taken to the
     tasks in passes of bounded size.  Texts that are null or have fewer words
     than a shingle match nothing, on either side.  Repeated documents or items
     give a row for each pair; null keys stay null.
@@ -156,8 +121,9 @@ def benchmark_matches(
                     hits = np.flatnonzero(index.all_shingles[np.minimum(at, len(index.all_shingles) - 1)] == shingles)
                     owner = np.searchsorted(first, hits, side="right") - 1
                     for doc in np.unique(owner).tolist():
-                        own = slice(int(first[doc]), int(first[doc + 1]))
-                        found = _search(words[own], hits[owner == doc] - own.start, index, similarity)
+                        own, mine = slice(int(first[doc]), int(first[doc + 1]) - index.width + 1), hits[owner == doc]
+                        mine = mine[mine < own.stop]
+                        found = _search(shingles[own], mine - own.start, at[mine], index, similarity) if len(mine) else {}
                         row = batch.column("id")[part.start + doc].as_py()
                         out += [(row, index.keys[i], w, int(index.sizes[i]), s) for i, (s, w) in found.items()]
                 names = ["id", "item", "first_word", "n_words", "similarity"]
