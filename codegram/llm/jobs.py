@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from codegram.llm import secrets
 from codegram.llm.decontaminate import benchmark_matches
 from codegram.llm.html_text import extract_text
+from codegram.llm.infill import fill_in_middle, restore
 from codegram.llm.long_repeats import remove_long_repeats
 from codegram.llm.mixing import mix_sources
 from codegram.llm.near_dups import near_duplicate_groups
 from codegram.llm.repetition import repetition_report
-from codegram.llm.tables import broadcast_up_to
+from codegram.llm.search import build_index, search
+from codegram.llm.tables import Work, broadcast_up_to
 from codegram.llm.token_counts import read_ranked_vocabulary, token_counts
 from codegram.llm.token_files import read_token_file, write_token_file
 from codegram.llm.toxicity import toxicity_scores, train
+from codegram.llm.web_archive import read_archive, resolve_revisits, write_archive
 from codegram.session import new_run_dir
 from codegram.sources.tables import read_table
 
@@ -111,3 +114,32 @@ def long_repeats_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     return found.select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by its words."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    index = build_index(docs, f"{new_run_dir(spark, 'search-index')}/lists")
+    return search(index, benchmark)
+
+
+def archive_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as a web archive and return each page's record as read back."""
+    work = Work(spark, "page-archive")
+    path = f"{work.path}/archive"
+    write_archive(read_table(spark, tables_dir, "pages"), path)
+    records = resolve_revisits(work.keep(read_archive(spark, path).drop("payload")))
+    return records.select(
+        F.col("key").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def infill_texts_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for filling gaps, with digests of the result and of the text rebuilt from it."""
+    found = restore(fill_in_middle(read_table(spark, tables_dir, "documents")))
+    digests = [F.sha2(column, 256).alias(f"{column}_sha256") for column in ("output", "restored")]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
