@@ -13,6 +13,11 @@ partial (map-side combined), so the all-start context that begins every row
 never lands in one task as one row per corpus row.  Contexts are keyed by a
 128-bit hash of the array (two independent 64-bit hashes); ``exact_keys``
 groups by the arrays themselves.
+
+Only contexts of the eval split matter, and most train contexts of the higher
+orders aren't among them.  A bit set of the hashes of all eval contexts, of
+bounded size, goes to every task and drops most of the others before anything
+is shuffled.  What it lets through by chance changes no result.
 """
 
 from __future__ import annotations
@@ -30,6 +35,8 @@ SMOOTHING = 1.0
 TIE_DECIMALS = 9
 LOG_DECIMALS = "decimal(18,12)"
 FREQUENT_KEYS = 1000
+#: Rows of 64 bits in the set of contexts, so at most 16 MB of values.
+CONTEXT_WORDS = 1 << 20
 
 
 def _check_params(k: float, vocab_size: int) -> None:
@@ -162,6 +169,22 @@ def _keyed_grams(corpus: DataFrame, orders: list[int], tokens_col: str, flag_col
     return gram_rows(base, flag_cols + ["n"], n).select(*flag_cols, "n", key.alias("ctx"), "token")
 
 
+def _context_bit(exact_keys: bool) -> tuple[Column, Column]:
+    """(word, bit): the place of a context in the set of contexts."""
+    key = F.xxhash64("ctx") if exact_keys else F.col("ctx.h1")
+    return F.pmod(key, F.lit(CONTEXT_WORDS)), F.pmod(F.floor(key / CONTEXT_WORDS), F.lit(64)).cast("int")
+
+
+def _in_contexts_of(grams: DataFrame, others: DataFrame, exact_keys: bool) -> DataFrame:
+    """The rows of ``grams`` whose context ``others`` has too, and by chance some more."""
+    word, bit = _context_bit(exact_keys)
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    held = others.select(word.alias("_word"), one.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    placed = grams.select("*", word.alias("_word"), bit.alias("_place"))
+    found = placed.join(F.broadcast(held), "_word").where(F.getbit("_bits", "_place") == 1)
+    return found.select(*grams.columns)
+
+
 def sweep_heldout(
     corpus_splits: DataFrame,
     vocab_size: int,
@@ -182,12 +205,17 @@ def sweep_heldout(
     _check_params(k, vocab_size)
     if scored_split == "train":
         raise ValueError("the scored split must differ from the training split")
-    rows = corpus_splits.where(F.col(split_col).isin("train", scored_split)).select(
-        (F.col(split_col) == "train").cast("long").alias("_tr"),
-        (F.col(split_col) == scored_split).cast("long").alias("_ev"),
-        F.col(tokens_col),
-    )
-    grams = _keyed_grams(rows, orders, tokens_col, ["_tr", "_ev"], exact_keys)
+
+    def grams_of(split: str) -> DataFrame:
+        rows = corpus_splits.where(F.col(split_col) == split).select(
+            F.lit(int(split == "train")).cast("long").alias("_tr"),
+            F.lit(int(split == scored_split)).cast("long").alias("_ev"),
+            F.col(tokens_col),
+        )
+        return _keyed_grams(rows, orders, tokens_col, ["_tr", "_ev"], exact_keys)
+
+    scored = grams_of(scored_split)
+    grams = _in_contexts_of(grams_of("train"), scored, exact_keys).unionByName(scored)
     per_gram = grams.groupBy("n", "ctx", "token").agg(F.sum("_tr").alias("c"), F.sum("_ev").alias("m"))
     per_ctx = (
         per_gram.groupBy("n", "ctx")

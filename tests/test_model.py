@@ -306,3 +306,28 @@ def test_last_ngram_probability_by_hand(spark):
     found = {r["test_index"]: (r["predicted_ngram"], r["predicted_probability"]) for r in rows}
     assert found.keys() == expected.keys()
     assert all(found[k] == (gram, p if p is None else pytest.approx(p)) for k, (gram, p) in expected.items())
+
+
+@pytest.mark.parametrize("words", [1, score.CONTEXT_WORDS])
+@pytest.mark.parametrize("exact_keys", [False, True])
+def test_context_filter_changes_no_perplexity(spark, monkeypatch, words, exact_keys):
+    """Neither a set that is full, which drops nothing, nor one that drops all foreign contexts does."""
+    monkeypatch.setattr(score, "CONTEXT_WORDS", words)
+    lines = [[f"t{(k * j) % 11}" for j in range(k % 9)] for k in range(200)]
+    rows = corpus(spark, lines, "train").unionByName(corpus(spark, lines[3:30:4] + [["new", "t1"]], "eval"))
+    size = len({t for line in lines for t in line})
+    got = {r["n"]: (r["eval_ngrams"], r["perplexity"]) for r in score.sweep_heldout(rows, size, [2, 3], exact_keys=exact_keys).collect()}
+    for n in (2, 3):
+        counts, totals, logs = {}, {}, []
+        for line in lines:
+            pad = ["<s>"] * (n - 1) + line + ["</s>"]
+            for p in range(n - 1, len(pad)):
+                context = tuple(pad[p - n + 1 : p])
+                counts[context, pad[p]] = counts.get((context, pad[p]), 0) + 1
+                totals[context] = totals.get(context, 0) + 1
+        for line in lines[3:30:4] + [["new", "t1"]]:
+            pad = ["<s>"] * (n - 1) + line + ["</s>"]
+            for p in range(n - 1, len(pad)):
+                context = tuple(pad[p - n + 1 : p])
+                logs.append(math.log((counts.get((context, pad[p]), 0) + 1) / (totals.get(context, 0) + size)))
+        assert got[n] == (len(logs), pytest.approx(math.exp(-sum(logs) / len(logs))))
