@@ -7,16 +7,18 @@ percentiles are taken after the ASCII filter and before the accessor filter;
 that order changes the band, so it is kept.
 
 ASCII and accessor tests depend on the code string alone, so filtering before
-or after the dedup gives the same rows; Catalyst pushes such filters below
-the dedup aggregation, which shrinks the shuffle.
+or after the dedup gives the same rows.  The chain finds out which rows survive
+from narrow rows, a 128-bit hash of the code, its length and the id, and then
+fetches the text of those alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codegram.functions.javalex import lexer_strip_comments, strip_java_comments
+from codegram.functions.hashing import wide_key
+from codegram.functions.javalex import strip_java_comments
 from codegram.functions.text import ACCESSOR, has_accessor, is_ascii
 
 LOWER_PERCENTILE = 5
@@ -55,7 +57,10 @@ def length_bounds(
     of distinct lengths.  Bounds are rounded to six decimals so float noise
     in the interpolation cannot move an integer length across a bound.
     """
-    length = F.length(F.col(code_col))
+    return _bounds(df, F.length(F.col(code_col)), lower, upper)
+
+
+def _bounds(df: DataFrame, length: Column, lower: float = LOWER_PERCENTILE, upper: float = UPPER_PERCENTILE) -> DataFrame:
     return df.agg(
         F.round(F.percentile(length, lower / 100.0), BOUND_DECIMALS).alias("lower_bound"),
         F.round(F.percentile(length, upper / 100.0), BOUND_DECIMALS).alias("upper_bound"),
@@ -81,11 +86,26 @@ def filter_accessors(df: DataFrame, code_col: str = "code", pattern: str = ACCES
     return df.where(F.col(code_col).isNotNull() & ~has_accessor(F.col(code_col), pattern))
 
 
+def distinct_code(df: DataFrame, id_col: str = "method_id", code_col: str = "code", **flags: Column) -> DataFrame:
+    """One row for each exact code string: (id, length, flags...), the id the smallest one.
+
+    ``flags`` are conditions on the code.  Equal code is found by its hash, so
+    no text is shuffled.
+    """
+    code = F.col(code_col)
+    rows = drop_null_code(df, code_col).select(
+        id_col, wide_key(code).alias("_key"), F.length(code).alias("length"), *[f.alias(n) for n, f in flags.items()]
+    )
+    carried = [F.any_value(c).alias(c) for c in ("length", *flags)]
+    return rows.groupBy("_key").agg(F.min(id_col).alias(id_col), *carried).drop("_key")
+
+
 def clean_corpus(df: DataFrame, id_col: str = "method_id", code_col: str = "code", carry: tuple[str, ...] = ()) -> DataFrame:
-    """The whole chain; returns (id, code, carry...) of surviving methods."""
-    deduped = dedup_exact(filter_ascii(df, code_col), id_col, code_col, carry)
-    banded = filter_length_outliers(deduped, code_col).drop("length", "lower_bound", "upper_bound")
-    return filter_accessors(banded, code_col)
+    """The whole chain; returns (id, code, carry...) of surviving methods.  Ids are unique."""
+    distinct = distinct_code(filter_ascii(df, code_col), id_col, code_col)
+    inside = F.col("length").between(F.col("lower_bound"), F.col("upper_bound"))
+    kept = distinct.crossJoin(F.broadcast(_bounds(distinct, F.col("length")))).where(inside).select(id_col)
+    return filter_accessors(df.select(id_col, code_col, *carry).join(kept, id_col), code_col)
 
 
 def cleaning_funnel(df: DataFrame, id_col: str = "method_id", code_col: str = "code") -> DataFrame:
@@ -98,15 +118,14 @@ def cleaning_funnel(df: DataFrame, id_col: str = "method_id", code_col: str = "c
     code = F.col(code_col)
     spark = df.sparkSession
     totals = df.agg(F.count(F.lit(1)).alias("input"), F.count(code).alias("non_null"))
-    deduped = dedup_exact(df, id_col, code_col)
-    ascii_rows = deduped.where(is_ascii(code))
-    bounds = length_bounds(ascii_rows, code_col)
-    flagged = ascii_rows.withColumn("_len", F.length(code)).crossJoin(F.broadcast(bounds))
-    in_band = (F.col("_len") >= F.col("lower_bound")) & (F.col("_len") <= F.col("upper_bound"))
+    deduped = distinct_code(df, id_col, code_col, plain=is_ascii(code), accessor=has_accessor(code))
+    ascii_rows = deduped.where("plain")
+    flagged = ascii_rows.crossJoin(F.broadcast(_bounds(ascii_rows, F.col("length"))))
+    in_band = F.col("length").between(F.col("lower_bound"), F.col("upper_bound"))
     later = flagged.agg(
         F.count(F.lit(1)).alias("ascii"),
         F.count_if(in_band).alias("length_band"),
-        F.count_if(in_band & ~has_accessor(code)).alias("accessors"),
+        F.count_if(in_band & ~F.col("accessor")).alias("accessors"),
         F.max("lower_bound").alias("lower_bound"),
         F.max("upper_bound").alias("upper_bound"),
     )
@@ -134,10 +153,3 @@ def cleaning_funnel(df: DataFrame, id_col: str = "method_id", code_col: str = "c
 def strip_comments(df: DataFrame, code_col: str = "code", out_col: str = "code_no_comments") -> DataFrame:
     """Adds the Java code with comments removed (literals kept)."""
     return df.withColumn(out_col, strip_java_comments(F.col(code_col)))
-
-
-def strip_comments_any_language(
-    df: DataFrame, language: str, code_col: str = "code", out_col: str = "code_no_comments"
-) -> DataFrame:
-    """Adds the code with the comment tokens of ``language`` removed by its lexer."""
-    return df.withColumn(out_col, lexer_strip_comments(F.col(code_col), language))

@@ -21,7 +21,7 @@ from codegram.operators import revisions as rv
 from codegram.operators.javascan import Rejected, method_spans
 from codegram.sources.tables import read_if_written
 
-EXTRACT_SCHEMA = "rev_id long, method_ord int, method_name string, code string, error string"
+METHOD_SCHEMA = "method_ord int, method_name string, code string, error string"
 
 # The scanner is plain Python on the standard library.  Pickling its module by
 # value sends it with each task, so executors run it without an installed copy
@@ -29,31 +29,39 @@ EXTRACT_SCHEMA = "rev_id long, method_ord int, method_name string, code string,
 cloudpickle.register_pickle_by_value(javascan)
 
 
-def _extract_batches(span: str):
+def _extract_batches(span: str, carry: tuple[str, ...], keep_all: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for rev_id, source in zip(pdf["rev_id"], pdf["source"]):
+            for row, source in enumerate(pdf["source"]):
                 try:
-                    for ord_, name, code in method_spans(source, span):
-                        out.append((rev_id, ord_, name, code, None))
+                    found = [(row, *method, None) for method in method_spans(source, span)]
                 except Rejected as err:
-                    out.append((rev_id, None, None, None, str(err)))
+                    found = [(row, None, None, None, str(err))]
                 except RecursionError:
-                    out.append((rev_id, None, None, None, "nesting too deep"))
-            yield pd.DataFrame(out, columns=["rev_id", "method_ord", "method_name", "code", "error"]).astype(
-                {"rev_id": "int64", "method_ord": "Int32"}
-            )
+                    found = [(row, None, None, None, "nesting too deep")]
+                out += found or [(row, None, None, None, None)] * keep_all
+            methods = pd.DataFrame(out, columns=["_row", "method_ord", "method_name", "code", "error"])
+            own = pdf[["rev_id", *carry]].iloc[methods.pop("_row").astype("int64")].reset_index(drop=True)
+            yield pd.concat([own, methods.astype({"method_ord": "Int32"})], axis=1)
 
     return run
 
 
 def extract_methods(
-    revisions: DataFrame, span: str = "whole", partitions: int | None = None, spread: bool = True
+    revisions: DataFrame,
+    span: str = "whole",
+    partitions: int | None = None,
+    spread: bool = True,
+    carry: tuple[str, ...] = (),
+    keep_all: bool = False,
 ) -> DataFrame:
-    """(rev_id, method_ord, method_name, code, error) per method, or one error row per rejected file.
+    """(rev_id, carry..., method_ord, method_name, code, error) per method, or one error row per rejected file.
 
-    ``revisions`` holds (rev_id, source), one row per revision.  With
+    ``revisions`` holds (rev_id, source, carry...), one row per revision.  The
+    ``carry`` columns go through the scanner with the source, so that no later
+    join has to fetch them; they aren't null.  With ``keep_all`` a file without
+    methods gives a row too, with neither a method nor an error.  With
     ``spread`` the rows are round-robined first so that a hot repository or
     a few huge files do not pile into the tasks that happened to read them;
     input from :func:`java_revisions` is already spread by its dedup shuffle
@@ -61,10 +69,11 @@ def extract_methods(
     """
     if span not in ("whole", "lines"):
         raise ValueError("span must be 'whole' or 'lines'")
-    src = revisions.select("rev_id", "source")
+    src = revisions.select("rev_id", *carry, "source")
     if spread:
         src = src.repartition(partitions or scan_partitions(revisions.sparkSession))
-    return src.mapInPandas(_extract_batches(span), EXTRACT_SCHEMA)
+    carried = "".join(f"{name} {src.schema[name].dataType.simpleString()}, " for name in carry)
+    return src.mapInPandas(_extract_batches(span, carry, keep_all), f"rev_id long, {carried}{METHOD_SCHEMA}")
 
 
 def scan_partitions(spark) -> int:
@@ -98,12 +107,10 @@ def extraction_rejects(files: DataFrame) -> DataFrame:
     methods (unterminated literal or comment, unbalanced brackets, no type
     declaration, nesting too deep), each once, with the scanner's reason.
     """
-    revs = java_revisions(files, "repo_ord", "repo", "commit_hash", "file_path")
-    found = extract_methods(revs, spread=False).where(F.col("error").isNotNull())
-    meta = revs.select("rev_id", "repo_ord", "repo", "commit_hash", "file_path", F.length("source").alias("source_chars"))
-    return found.select("rev_id", F.col("error").alias("reason")).join(meta, "rev_id").select(
-        "rev_id", "repo_ord", "repo", "commit_hash", "file_path", "source_chars", "reason"
-    )
+    carry = ("repo_ord", "repo", "commit_hash", "file_path")
+    revs = java_revisions(files, *carry).withColumn("source_chars", F.length("source"))
+    found = extract_methods(revs, spread=False, carry=(*carry, "source_chars"))
+    return found.where(F.col("error").isNotNull()).select("rev_id", *carry, "source_chars", F.col("error").alias("reason"))
 
 
 def rejects_per_repo(files: DataFrame, rejects: DataFrame) -> DataFrame:
@@ -127,37 +134,25 @@ def rejects_per_repo(files: DataFrame, rejects: DataFrame) -> DataFrame:
     )
 
 
-def extraction_counts(files: DataFrame, extracted: DataFrame) -> DataFrame:
+def extraction_counts(files: DataFrame) -> DataFrame:
     """Methods found per revision, per repository and overall; zeros included.
 
     (level, repo_ord, rev_id, revisions, rejected, methods) with level
     'revision', 'repository' or 'overall'.
     """
-    revs = rv.filter_java_files(files).select("rev_id", "repo_ord")
-    per_rev_found = extracted.groupBy("rev_id").agg(
-        F.count("method_ord").alias("methods"), F.max(F.col("error").isNotNull().cast("int")).alias("rejected")
-    )
-    per_rev = revs.join(per_rev_found, "rev_id", "left").select(
-        "rev_id",
-        "repo_ord",
-        F.coalesce("methods", F.lit(0)).cast("long").alias("methods"),
-        F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
-    )
-    per_repo = per_rev.groupBy("repo_ord").agg(
-        F.count(F.lit(1)).alias("revisions"), F.sum("rejected").alias("rejected"), F.sum("methods").alias("methods")
-    )
-    overall = per_repo.agg(
-        F.sum("revisions").alias("revisions"), F.sum("rejected").alias("rejected"), F.sum("methods").alias("methods")
+    found = extract_methods(java_revisions(files, "repo_ord"), spread=False, carry=("repo_ord",), keep_all=True)
+    per_rev = found.groupBy("repo_ord", "rev_id").agg(
+        F.count("method_ord").alias("methods"), F.max(F.col("error").isNotNull().cast("long")).alias("rejected")
     )
-    cols = ["level", "repo_ord", "rev_id", "revisions", "rejected", "methods"]
-    return (
-        per_rev.select(
-            F.lit("revision").alias("level"), "repo_ord", "rev_id", F.lit(1).cast("long").alias("revisions"), "rejected", "methods"
-        )
-        .unionByName(per_repo.select(F.lit("repository").alias("level"), "repo_ord", F.lit(None).cast("long").alias("rev_id"), "revisions", "rejected", "methods"))
-        .unionByName(overall.select(F.lit("overall").alias("level"), F.lit(None).cast("long").alias("repo_ord"), F.lit(None).cast("long").alias("rev_id"), "revisions", "rejected", "methods"))
-        .select(*[F.col(c).cast("long") if c not in ("level",) else F.col(c) for c in cols])
+    levels = [[F.col("repo_ord"), F.col("rev_id")], [F.col("repo_ord")], []]
+    level = F.when(F.grouping("repo_ord") == 1, "overall").when(F.grouping("rev_id") == 1, "repository")
+    counted = per_rev.groupingSets(levels, "repo_ord", "rev_id").agg(
+        level.otherwise("revision").alias("level"),
+        F.count("methods").alias("revisions"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected"),
+        F.coalesce(F.sum("methods"), F.lit(0)).alias("methods"),
     )
+    return counted.select("level", "repo_ord", "rev_id", "revisions", "rejected", "methods")
 
 
 def mine_methods(
@@ -177,10 +172,9 @@ def mine_methods(
     repos = rv.first_repos(manifest, limit)
     rows = files if branch is None else files.where(F.col("branch") == branch)
     rows = rows.join(repos.select("repo_ord"), "repo_ord")
-    revs = java_revisions(rows, "repo_ord", "branch", "commit_ord", "file_ord", "commit_hash", "file_name")
-    found = extract_methods(revs, spread=False).where(F.col("error").isNull())
-    meta = revs.drop("source")
-    joined = found.join(meta, "rev_id").join(repos, "repo_ord")
+    carry = ("repo_ord", "branch", "commit_ord", "file_ord", "commit_hash", "file_name")
+    found = extract_methods(java_revisions(rows, *carry), span, spread=False, carry=carry)
+    joined = found.where(F.col("error").isNull()).join(repos, "repo_ord")
     numbered = rv.number_in_order(
         joined.select(
             "repo_ord", "commit_ord", "file_ord", "rev_id", "method_ord", "branch", "commit_hash", "file_name",
@@ -222,7 +216,8 @@ def mine_incremental(
     repos = rv.first_repos(manifest, limit)
     rows = files if branch is None else files.where(F.col("branch") == branch)
     rows = rows.join(repos.select("repo_ord"), "repo_ord")
-    revs = java_revisions(rows, "repo_ord", "branch", "commit_ord", "file_ord", "commit_hash", "file_name")
+    carry = ("repo_ord", "branch", "commit_ord", "file_ord", "commit_hash", "file_name")
+    revs = java_revisions(rows, *carry)
     name = ["repo_ord", "commit_hash", "file_name"]
     keys = files.where(rv.is_java_with_source(F.col("file_name"), F.col("source"))).select("rev_id", *name).distinct()
     settled = keys.groupBy(*name).agg(F.count("*").alias("files")).where("files = 1")
@@ -233,8 +228,8 @@ def mine_incremental(
         if seen is not None:
             fresh = fresh.join(seen.select("rev_id").distinct(), "rev_id", "left_anti")
     fresh = fresh.checkpoint(eager=True)
-    found = extract_methods(fresh, spread=False).where(F.col("error").isNull())
-    new_rows = found.join(fresh.drop("source"), "rev_id").join(repos, "repo_ord").select(
+    found = extract_methods(fresh, span, spread=False, carry=carry).where(F.col("error").isNull())
+    new_rows = found.join(repos, "repo_ord").select(
         "rev_id", "method_ord", "repo_ord", "branch", "commit_hash", "file_name", "method_name", "code",
         rv.commit_link(F.col("repo"), F.col("commit_hash")).alias("commit_link"),
     )

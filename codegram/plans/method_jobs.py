@@ -51,11 +51,6 @@ def strip_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.strip_comments(cl.drop_null_code(methods(spark, tables_dir)))
 
 
-def strip_comments_any_language(spark: SparkSession, tables_dir: str, language: str = "java") -> DataFrame:
-    """(method_id, code, code_no_comments) using the named language's lexer."""
-    return cl.strip_comments_any_language(cl.drop_null_code(methods(spark, tables_dir)), language)
-
-
 def normalize_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(method_id, normalized)."""
     return tk.normalize_whitespace(cl.drop_null_code(methods(spark, tables_dir))).select("method_id", "normalized")

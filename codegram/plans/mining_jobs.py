@@ -64,11 +64,10 @@ def quarantine_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(rev_id, status, repeats); 'ok' revisions go to a valid table, the rest to quarantine."""
     run = new_run_dir(spark, "quarantine")
     files = _files(spark, tables_dir)
-    checked = files.dropDuplicates(["rev_id"]).join(rv.revision_status(files), "rev_id")
-    checked.write.partitionBy("status").parquet(f"{run}/checked")
-    tables = [spark.read.parquet(f"{run}/checked").where(test) for test in ("status = 'ok'", "status != 'ok'")]
-    for table, name in zip(tables, ("valid", "quarantine"), strict=True):
-        table.write.parquet(f"{run}/{name}")
+    status = materialize(rv.revision_status(files), f"{run}/status")
+    for name, test in (("valid", "status = 'ok'"), ("quarantine", "status != 'ok'")):
+        chosen = status.where(test)
+        files.join(chosen, "rev_id").dropDuplicates(["rev_id"]).write.parquet(f"{run}/{name}")
     valid, quarantine = (spark.read.parquet(f"{run}/{name}") for name in ("valid", "quarantine"))
     return valid.unionByName(quarantine).select("rev_id", "status", "repeats")
 
@@ -91,9 +90,7 @@ def extract_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extraction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Methods per revision, per repository and overall."""
-    files = _files(spark, tables_dir)
-    extracted = mn.extract_methods(mn.java_revisions(files), spread=False)
-    return mn.extraction_counts(files, extracted)
+    return mn.extraction_counts(_files(spark, tables_dir))
 
 
 def extraction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

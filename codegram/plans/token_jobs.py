@@ -14,7 +14,7 @@ from codegram.operators import ngrams as ng
 from codegram.operators import split as sp
 from codegram.operators import tokens as tk
 from codegram.session import materialize, new_run_dir
-from codegram.sources.listings import read_text_corpus
+from codegram.sources.listings import keep_file_order, read_text_corpus
 from codegram.sources.tables import read_token_lines_table
 
 
@@ -99,4 +99,5 @@ def import_text_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(line_id, code): the corpus written as plain text, loaded from there and stored as a table."""
     run = new_run_dir(spark, "text-corpus")
     read_token_lines_table(spark, tables_dir).orderBy("line_id").select("line").write.text(f"{run}/text")
+    keep_file_order(spark, f"{run}/text")
     return materialize(read_text_corpus(spark, f"{run}/text"), f"{run}/corpus")

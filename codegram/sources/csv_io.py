@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from codegram.sources.listings import numbered
+from codegram.sources.listings import keep_file_order, numbered
 
 FIVE = (
     ("commit_hash", "Commit Hash"),
@@ -67,8 +67,9 @@ def from_csv_frame(df: DataFrame, columns) -> DataFrame:
 
 
 def write_methods_csv(df: DataFrame, path: str, with_branch: bool = False, mode: str = "overwrite") -> None:
-    """Write the five-column (or, with the branch, six-column) methods CSV."""
+    """Write the five-column (or, with the branch, six-column) methods CSV, and the order of its files."""
     _writer(to_csv_frame(df, _columns(with_branch)), mode).csv(path)
+    keep_file_order(df.sparkSession, path)
 
 
 def read_methods_csv(spark: SparkSession, path: str, with_branch: bool = False) -> DataFrame:
@@ -80,7 +81,7 @@ def read_methods_csv_in_order(spark: SparkSession, path: str, id_col: str = "met
     """The five columns and ``id_col``, each record's place in the files from 0, as training needs an id."""
     names = [name for name, _ in FIVE]
     records = _reader(spark, FIVE).csv(path).select(*[F.col(f"`{header}`").alias(name) for name, header in FIVE], "_metadata")
-    return numbered(records, id_col).select(id_col, *names)
+    return numbered(records, id_col, path).select(id_col, *names)
 
 
 def append_by_repository(

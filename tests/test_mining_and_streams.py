@@ -54,8 +54,7 @@ def test_incremental_mining_loses_and_repeats_nothing(spark, history):
 
 def test_extraction_counts(history):
     _, files = history
-    found = mn.extract_methods(mn.java_revisions(files), spread=False)
-    counts = mn.extraction_counts(files, found)
+    counts = mn.extraction_counts(files)
     overall = counts.where("level = 'overall'").first()
     assert (overall["revisions"], overall["rejected"], overall["methods"]) == (27, 0, 27)
     assert counts.where("level = 'repository' and repo_ord = 3").first()["methods"] == 3
