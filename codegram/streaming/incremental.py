@@ -5,14 +5,14 @@
   earlier batches have stored.  Each batch writes its own ``batch_id=`` folder
   with overwrite and looks only at the folders of others, so a replayed batch
   replaces its own output.
-* ``dedup_methods`` -- every micro-batch stores, per exact code string, its
-  smallest method_id if no earlier batch has a smaller one.  ``read_dedup_table``
-  takes the smallest stored id of each code, and ``compact_dedup_table`` writes
-  that back as a single version.  Neither job keeps streaming state.
-* ``merge_ngram_counts`` -- batches of corpus lines are counted and merged
-  into a stored count table, of which only the buckets with contexts of the
-  batch are rewritten; every merged batch is logged, and a batch found in the
-  log is skipped, so re-merging after a restart changes nothing.
+* ``dedup_methods`` -- every micro-batch is merged into a stored table with one
+  row per exact code string, which keeps the smallest method_id, also if it
+  arrives last.
+* ``merge_ngram_counts`` -- batches of corpus lines are counted and added to a
+  stored count table.
+
+Both merges rewrite only the buckets whose keys the batch holds, and skip a
+batch that they find in the store's log, so a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from codegram.operators import ngrams as ng
 from codegram.operators import revisions as rv
 from codegram.operators import tokens as tk
-from codegram.session import materialize, new_run_dir
+from codegram.session import new_run_dir
 from codegram.sources.tables import read_if_written, read_table, table_path
+from codegram.streaming.buckets import BUCKETS, BucketStore
 
-COUNT_BUCKETS = 64
-STORED_COUNTS = "context array<string>, token string, ngram_count long, version int, bucket int"
+METHODS = "method_id long, code string"
+COUNTS = "context array<string>, token string, ngram_count long"
 
 
 def _stored_before(batch: DataFrame, target: str, batch_id: int) -> DataFrame | None:
@@ -67,25 +68,17 @@ def read_revisions_table(spark: SparkSession, target: str) -> DataFrame:
 def dedup_methods(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Run the streaming dedup until the available input is consumed."""
 
+    def smallest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("bucket", "code").agg(F.min("method_id").alias("method_id"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        best = batch.groupBy("code").agg(F.min("method_id").alias("method_id"))
-        before = _stored_before(batch, target, batch_id)
-        if before is not None:
-            smaller = before.select(F.col("code").alias("old"), F.col("method_id").alias("id"))
-            best = best.join(smaller, (F.col("code") == F.col("old")) & (F.col("id") <= F.col("method_id")), "left_anti")
-        best.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        BucketStore(batch.sparkSession, target, METHODS).merge(batch.select("method_id", "code"), "code", str(batch_id), smallest)
 
     _run(stream.where(F.col("code").isNotNull()), write, checkpoint)
 
 
 def read_dedup_table(spark: SparkSession, target: str) -> DataFrame:
-    rows = spark.read.parquet(target)
-    return rows.groupBy("code").agg(F.min("method_id").alias("method_id")).select("method_id", "code")
-
-
-def compact_dedup_table(spark: SparkSession, target: str, compacted: str) -> DataFrame:
-    read_dedup_table(spark, target).write.mode("overwrite").parquet(compacted)
-    return spark.read.parquet(compacted)
+    return BucketStore(spark, target, METHODS).read().select("method_id", "code")
 
 
 def batch_counts(lines: DataFrame, n: int = 3) -> DataFrame:
@@ -94,48 +87,20 @@ def batch_counts(lines: DataFrame, n: int = 3) -> DataFrame:
     return grams.groupBy("context", "token").agg(F.count(F.lit(1)).alias("ngram_count"))
 
 
-def _stored_counts(spark: SparkSession, store: str) -> DataFrame:
-    """(bucket, context, token, ngram_count): each bucket as the last merge that touched it left it."""
-    log = spark.read.parquet(f"{store}/log").where(F.col("bucket").isNotNull())
-    latest = log.groupBy("bucket").agg(F.max("version").alias("version"))
-    counts = spark.read.schema(STORED_COUNTS).parquet(f"{store}/counts")
-    return counts.join(F.broadcast(latest), ["version", "bucket"]).drop("version")
-
-
 def merge_ngram_counts(
-    spark: SparkSession, lines: DataFrame, batch_id: str, store: str, n: int = 3, buckets: int = COUNT_BUCKETS
+    spark: SparkSession, lines: DataFrame, batch_id: str, store: str, n: int = 3, buckets: int = BUCKETS
 ) -> bool:
-    """Merge one batch into the store; False when the batch was merged before.
-
-    Merge number v writes the buckets it touches, old counts plus the batch's,
-    to ``counts/version=<v>/bucket=<b>``, and then logs the batch with those
-    buckets in one file.  A stop in between leaves the log as it was, and the
-    retry writes version v again.  ``buckets`` stays the same for a store.
-    """
-    log, version = read_if_written(spark, f"{store}/log"), 1
-    if log is not None:
-        if not log.where(F.col("batch_id") == batch_id).isEmpty():
-            return False
-        version += log.agg(F.max("version")).first()[0]
-    bucket = F.pmod(F.xxhash64("context"), F.lit(buckets)).cast("int")
-    fresh = batch_counts(lines, n).withColumn("bucket", bucket)
-    merged = fresh = materialize(fresh, f"{new_run_dir(spark, 'batch-counts')}/counts")
-    touched = [row["bucket"] for row in fresh.select("bucket").distinct().collect()]
-    if log is not None:
-        old = _stored_counts(spark, store).where(F.col("bucket").isin(touched))
-        merged = old.unionByName(fresh).groupBy("bucket", "context", "token").agg(F.sum("ngram_count").alias("ngram_count"))
-    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-        f"{store}/counts/version={version}"
-    )
-    entries = [(batch_id, version, b) for b in touched or [None]]
-    entries = spark.createDataFrame(entries, "batch_id string, version int, bucket int")
-    entries.coalesce(1).write.mode("append").parquet(f"{store}/log")
-    return True
+    """Merge one batch into the store; False when the batch was merged before."""
+
+    def added(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("bucket", "context", "token").agg(F.sum("ngram_count").alias("ngram_count"))
+
+    return BucketStore(spark, store, COUNTS, buckets).merge(batch_counts(lines, n), "context", batch_id, added)
 
 
 def read_ngram_counts(spark: SparkSession, store: str) -> DataFrame:
     """(context, token, ngram_count, context_count) over all merged batches."""
-    counts = _stored_counts(spark, store)
+    counts = BucketStore(spark, store, COUNTS).read()
     contexts = counts.groupBy("context").agg(F.sum("ngram_count").alias("context_count"))
     return counts.join(contexts, "context").select(
         "context", "token", F.col("ngram_count").cast("long"), F.col("context_count").cast("long")

@@ -134,10 +134,27 @@ def test_merge_rewrites_only_its_own_buckets(spark):
     second = spark.createDataFrame([(3, "a b")], "line_id long, line string")
     empty = second.where("false")
     assert all(inc.merge_ngram_counts(spark, rows, name, store) for name, rows in (("1", first), ("2", second), ("3", empty)))
-    versions = spark.read.parquet(f"{store}/counts").groupBy("version").agg(F.count_distinct("bucket").alias("buckets"))
+    versions = spark.read.parquet(f"{store}/rows").groupBy("version").agg(F.count_distinct("bucket").alias("buckets"))
     written = {r["version"]: r["buckets"] for r in versions.collect()}
     assert written[2] <= 3 < written[1] and 3 not in written
     got = {(*r["context"], r["token"]): (r["ngram_count"], r["context_count"]) for r in inc.read_ngram_counts(spark, store).collect()}
     assert len(got) == 17
     assert got["<s>", "<s>", "a"] == (2, 3)
     assert got["a", "b", "c"] == got["a", "b", "</s>"] == (1, 2)
+
+
+def test_stored_methods_hold_the_smallest_id_of_each_code(spark):
+    """A smaller id that comes later replaces the stored row; other buckets stay as they are."""
+    schema = "method_id long, code string"
+    source, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    first = [(k, f"code {k}") for k in range(10, 60)] + [(70, "code 11")]
+    arrivals = [[(9, None)], first, [(3, "code 10"), (80, "code 12")], []]
+    for number, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schema).write.parquet(f"{source}/{number}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(source)
+        inc.dedup_methods(stream, f"{work}/table", f"{work}/checkpoint")
+    expected = {f"code {k}": k for k in range(10, 60)} | {"code 10": 3}
+    stored = inc.read_dedup_table(spark, f"{work}/table").collect()
+    assert {r["code"]: r["method_id"] for r in stored} == expected and len(stored) == 50
+    versions = spark.read.parquet(f"{work}/table/rows").groupBy("version").agg(F.count_distinct("bucket").alias("buckets"))
+    assert {r["version"]: r["buckets"] for r in versions.collect()}[3] <= 2
