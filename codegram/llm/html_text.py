@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,9 +21,10 @@ from pyspark.sql.types import StructType
 
 from codegram.llm.tables import map_texts
 
+#: Comments, declarations, end tags, and start tags, where a quote opens a value only after an equals sign.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|</([a-z][^\s/>]*+)[^>]*+>?"""
-    r"""|<([a-z][^\s/>]*+)((?:[^>"']|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)>?""",
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?|</([a-z][^\s/>]*+)[^>]*+>?"""
+    r"""|<([a-z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)>?""",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""")
@@ -179,22 +181,34 @@ class Layout:
         return "\n".join(self.lines).strip("\n")
 
 
-def _cells(table: Element) -> Iterator[list[str]]:
-    """Texts of the cells of each row; spanned columns are empty."""
+def _span(cell: Element, name: str) -> int:
+    found = SPAN.match(cell.attributes.get(name, ""))
+    return max(int(found[1]), 1) if found else 1
+
+
+def _cells(table: Element) -> Iterator[list[list[str]]]:
+    """The lines of the cells of each row; columns that a wide or high cell spans are empty."""
+    held: dict[int, int] = {}
     for child in table.children:
         if isinstance(child, str) or child.tag not in PLACES[table.tag] or _unseen(child):
             continue
         if child.tag in ROW_PARTS:
             yield from _cells(child)
             continue
-        row = []
+        row: list[list[str]] = []
+        after = {column: rows - 1 for column, rows in held.items() if rows > 1}
         for cell in child.children:
             if isinstance(cell, str) or cell.tag not in CELLS or _unseen(cell):
                 continue
+            while len(row) in held:
+                row.append([])
             inner = Layout()
             _write(cell, inner)
-            span = SPAN.match(cell.attributes.get("colspan", ""))
-            row += [" ".join(inner.text().split()), *[""] * (int(span[1]) - 1 if span else 0)]
+            columns, rows = _span(cell, "colspan"), _span(cell, "rowspan")
+            if rows > 1:
+                after.update(dict.fromkeys(range(len(row), len(row) + columns), rows - 1))
+            row += [inner.text().split("\n"), *[[] for _ in range(columns - 1)]]
+        held = after
         yield row
 
 
@@ -220,12 +234,13 @@ def _write_table(table: Element, out: Layout) -> None:
     widths = [0] * max(map(len, rows), default=0)
     for row in rows:
         for k, cell in enumerate(row):
-            widths[k] = max(widths[k], min(len(cell), MAX_PADDING))
+            widths[k] = max(widths[k], min(max(map(len, cell), default=0), MAX_PADDING))
     for row in rows:
-        line = "  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip()
-        if line:
-            out.line.append(line)
-            out.end_line()
+        if not any(map(any, row)):
+            continue
+        for parts in zip_longest(*row, fillvalue=""):
+            out.line.append("  ".join(part.ljust(width) for part, width in zip(parts, widths, strict=False)).rstrip())
+            out.end_line(always=True)
 
 
 def _write(element: Element, out: Layout) -> None:

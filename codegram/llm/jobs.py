@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codegram.llm import secrets
@@ -63,10 +63,10 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def token_places(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def token_places(spark: SparkSession, docs: DataFrame, order: Column | None = None) -> DataFrame:
     """Write ``docs`` as one token file; return each document's place and checksum as read back."""
     path = f"{new_run_dir(spark, 'token-file')}/segments"
-    write_token_file(docs, path, tokenizer_file("word_bpe_49k.json"), END_ID)
+    write_token_file(docs, path, tokenizer_file("word_bpe_49k.json"), END_ID, order=order)
     return read_token_file(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codegram.llm.tables import Work, broadcast_up_to
@@ -175,3 +175,13 @@ def mix_sources(
             "mix_weight",
         )
     )
+
+
+def shuffled_places(key: str = "doc_id") -> Column:
+    """Places that mix the rows of a stored table evenly, each copy of a document at its own.
+
+    Every part of the order then holds the sources at their weights in the
+    table.  A place follows from the key and from where the row is stored, so a
+    task that is run again gives the same ones.
+    """
+    return F.xxhash64(F.lit("mixed"), F.col(key), F.monotonically_increasing_id())

@@ -53,7 +53,7 @@ RULES = (
     Rule("hex", r"[0-9a-f]+", 0, 16, r"[0-9a-f]{16}"),
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 1, r"PRIVATE KEY-----"),
     Rule("forge_token", r"gh[oprsu]_[A-Za-z0-9]+", 0, 40, r"gh[oprsu]_[A-Za-z0-9]{36}"),
-    Rule("web_token", r"eyJ[\w-]+\.[\w-]+\.[\w-]+", 0, 40, r"eyJ[0-9A-Za-z_-]+\.[0-9A-Za-z_-]"),
+    Rule("web_token", r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]++", 0, 40, r"eyJ[0-9A-Za-z_-]+\.[0-9A-Za-z_-]"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codegram.llm.tables import map_texts
@@ -139,8 +139,9 @@ def write_token_file(
     end_id: int,
     key: str = "doc_id",
     text: str = "text",
+    order: Column | None = None,
 ) -> None:
-    """Encode every text and write the ids to ``path`` in ascending key order.
+    """Encode every text and write the ids to ``path`` in ascending key order, or in that of ``order``.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library whose
     pre-tokenizer drops white space; it is read on the driver and travels with
@@ -186,10 +187,11 @@ def write_token_file(
                 before += int(own[-1])
                 start = stop
 
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    place = F.col(key) if order is None else order
+    rows = docs.select(place.alias("place"), F.col(key).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     segments = map_texts(
-        rows.repartitionByRange("id").sortWithinPartitions("id"),
+        rows.repartitionByRange("place").sortWithinPartitions("place").select("id", "text"),
         encode,
         "shard int, before long, tokens long, id_bytes int, ids binary, low_bits int, low binary, high binary, "
         f"keys array<{kind}>",

@@ -2,8 +2,10 @@
 
 A batch of texts becomes one byte array in which every text ends with a line
 feed, so that no word or line crosses from one text into the next.  Prefix sums
-of a polynomial over the bytes then give the 64-bit hash of any byte range with
-one subtraction and one product, whatever its length.
+of polynomials over the bytes then give the hash of any byte range with one
+subtraction and one product, whatever its length.  They are taken modulo a
+prime at two points: modulo a power of two, some long ranges would have equal
+hashes at every point.
 
 A word is a run of bytes other than the six ASCII white-space characters; on
 UTF-8 that equals the same rule over code points.
@@ -12,6 +14,7 @@ UTF-8 that equals the same rule over code points.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,9 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15 | 1
+PRIME = np.uint64((1 << 31) - 1)
+#: Where the polynomials are taken: two arbitrary numbers below the prime.
+POINTS = (1_103_515_245, 1_812_433_253)
 ASCII_SPACE = (9, 10, 11, 12, 13, 32)
 
 
@@ -29,11 +35,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit integers modulo ``PRIME``; as that is a power of two less one, folding the bits does it."""
+    for _ in range(2):
+        x = (x & PRIME) + (x >> np.uint64(31))
+    return np.where(x >= PRIME, x - PRIME, x)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
-    """The first powers of a base modulo 2**64."""
-    steps = np.full(count, base, np.uint64)
-    steps[:1] = 1
-    return np.cumprod(steps, dtype=np.uint64)
+    """The first powers of a base modulo ``PRIME``."""
+    found = np.ones(1, np.uint64)
+    while len(found) < count:
+        found = np.concatenate((found, _reduced(found * np.uint64(pow(base, len(found), int(PRIME))))))
+    return found[:count]
+
+
+@cache
+def _usual_powers(base: int) -> np.ndarray:
+    return _powers(base, 2 * CHUNK_BYTES)
+
+
+def _powers_up_to(base: int, count: int) -> np.ndarray:
+    return _usual_powers(base)[:count] if count <= 2 * CHUNK_BYTES else _powers(base, count)
 
 
 class Texts:
@@ -51,7 +74,7 @@ class Texts:
         self.data = data
         self.starts = bounds[:-1] - bounds[0]
         self.ends = bounds[1:] - bounds[0] - 1
-        self._sums: np.ndarray | None = None
+        self._sums: list[np.ndarray] | None = None
 
     @classmethod
     def of_bytes(cls, pieces: list[bytes]) -> Texts:
@@ -69,11 +92,16 @@ class Texts:
     def range_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of the byte ranges; equal ranges have equal hashes wherever they stand."""
         if self._sums is None:
-            codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-            self._sums = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum(codes[self.data] * _powers(BASE, len(self.data)), out=self._sums[1:])
-            self._inverse = _powers(pow(BASE, -1, 1 << 64), len(self.data) + 1)
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+            codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE)) >> np.uint64(34)
+            values = codes[self.data]
+            self._sums = [np.zeros(len(self.data) + 1, np.uint64) for _ in POINTS]
+            for point, sums in zip(POINTS, self._sums, strict=True):
+                np.cumsum(_reduced(values * _powers_up_to(point, len(values))), out=sums[1:])
+        found = np.zeros(len(starts), np.uint64)
+        for point, sums in zip(POINTS, self._sums, strict=True):
+            inverse = _powers_up_to(pow(point, -1, int(PRIME)), len(self.data) + 1)[starts]
+            found = (found << np.uint64(32)) | _reduced(_reduced(sums[ends] - sums[starts]) * inverse)
+        return mix(found)
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Byte offsets where words start and end, in text order."""
