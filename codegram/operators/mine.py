@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codegram.functions.hashing import wide_key
 from codegram.operators import javascan
 from codegram.operators import revisions as rv
 from codegram.operators.javascan import Rejected, method_spans
@@ -188,6 +189,32 @@ def mine_methods(
     )
 
 
+def method_versions(files: DataFrame, branch: str = rv.MASTER) -> DataFrame:
+    """Each version of a method once, with the first and last revision of its file that hold it.
+
+    (repo_ord, file_path, method_name, code, first_rev_id, last_rev_id,
+    revisions, commit_link).  Code has LF line ends and is otherwise compared
+    exactly, by its hash.  A version that vanishes and comes back is one row.
+    """
+    carry = ("repo_ord", "file_path", "commit_ord", "file_ord", "repo", "commit_hash")
+    revs = java_revisions(files.where(F.col("branch") == branch), *carry)
+    found = extract_methods(revs, spread=False, carry=carry).where(F.col("error").isNull())
+    code = F.regexp_replace("code", "\r\n?", "\n")
+    place = F.struct("commit_ord", "file_ord", "rev_id", rv.commit_link(F.col("repo"), F.col("commit_hash")).alias("link"))
+    found = found.select("repo_ord", "file_path", "method_name", code.alias("code"), "rev_id", place.alias("place"))
+    versions = found.groupBy("repo_ord", "file_path", "method_name", wide_key(F.col("code")).alias("_key")).agg(
+        F.any_value("code").alias("code"),
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
+        F.count_distinct("rev_id").alias("revisions"),
+    )
+    return versions.select(
+        "repo_ord", "file_path", "method_name", "code",
+        F.col("first.rev_id").alias("first_rev_id"), F.col("last.rev_id").alias("last_rev_id"),
+        "revisions", F.col("first.link").alias("commit_link"),
+    )
+
+
 def _method_identity() -> Column:
     """A digest of a method's name and text that white space doesn't change."""
     return F.sha2(F.concat_ws("\n", "method_name", F.regexp_replace("code", r"\s+", "")), 256)

@@ -185,24 +185,18 @@ def _in_contexts_of(grams: DataFrame, others: DataFrame, exact_keys: bool) -> Da
     return found.select(*grams.columns)
 
 
-def sweep_heldout(
+def heldout_counts(
     corpus_splits: DataFrame,
-    vocab_size: int,
     orders: Iterable[int] = ORDERS,
-    k: float = SMOOTHING,
     tokens_col: str = "tokens",
     split_col: str = "split",
     exact_keys: bool = False,
     scored_split: str = "eval",
 ) -> DataFrame:
-    """(n, eval_ngrams, vocab_size, perplexity): train on 'train', score ``scored_split``.
+    """(n, ctx, token, c, m): train and held-out occurrences of every n-gram whose context is held out.
 
-    ``scored_split`` is 'eval' for order selection and 'test' for the final
-    held-out check of the chosen order.  Orders without scored n-grams get
-    +infinity.
+    Some n-grams of other contexts come along, with ``m`` of 0.
     """
-    orders = list(orders)
-    _check_params(k, vocab_size)
     if scored_split == "train":
         raise ValueError("the scored split must differ from the training split")
 
@@ -212,11 +206,32 @@ def sweep_heldout(
             F.lit(int(split == scored_split)).cast("long").alias("_ev"),
             F.col(tokens_col),
         )
-        return _keyed_grams(rows, orders, tokens_col, ["_tr", "_ev"], exact_keys)
+        return _keyed_grams(rows, list(orders), tokens_col, ["_tr", "_ev"], exact_keys)
 
     scored = grams_of(scored_split)
     grams = _in_contexts_of(grams_of("train"), scored, exact_keys).unionByName(scored)
-    per_gram = grams.groupBy("n", "ctx", "token").agg(F.sum("_tr").alias("c"), F.sum("_ev").alias("m"))
+    return grams.groupBy("n", "ctx", "token").agg(F.sum("_tr").alias("c"), F.sum("_ev").alias("m"))
+
+
+def sweep_heldout(
+    corpus_splits: DataFrame,
+    vocab_size: int,
+    orders: Iterable[int] = ORDERS,
+    k: float = SMOOTHING,
+    tokens_col: str = "tokens",
+    split_col: str = "split",
+    exact_keys: bool = False,
+    scored_split: str = "eval",
+) -> DataFrame:
+    """(n, eval_ngrams, vocab_size, perplexity): train on 'train', score ``scored_split``.
+
+    ``scored_split`` is 'eval' for order selection and 'test' for the final
+    held-out check of the chosen order.  Orders without scored n-grams get
+    +infinity.
+    """
+    orders = list(orders)
+    _check_params(k, vocab_size)
+    per_gram = heldout_counts(corpus_splits, orders, tokens_col, split_col, exact_keys, scored_split)
     per_ctx = (
         per_gram.groupBy("n", "ctx")
         .agg(

@@ -149,3 +149,9 @@ def current_java_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Java files on master as they are now, stored as a table that the miner can read."""
     path = f"{new_run_dir(spark, 'current-sources')}/sources"
     return materialize(rv.current_sources(read_commit_files(spark, tables_dir)), path)
+
+
+def mine_method_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every method on master once, with the commit that wrote it, stored as a table."""
+    path = f"{new_run_dir(spark, 'method-versions')}/versions"
+    return materialize(mn.method_versions(_files(spark, tables_dir)), path)

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from codegram.operators import generate as gen
 from codegram.operators import ngrams as ng
 from codegram.operators import clean as cl
-from codegram.operators import score
+from codegram.operators import score, smoothing, suggest, transfer
 from codegram.operators import split as sp
 from codegram.operators import tokens as tk
 from codegram.plans import experiment as ex
 from codegram.plans import method_jobs as mj
 from codegram.plans import token_jobs as tj
-from codegram.session import new_run_dir
+from codegram.session import materialize, new_run_dir
 from codegram.sources import csv_io, model_store, reports
 from codegram.sources.tables import read_methods
 
@@ -206,6 +206,36 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score.learning_curve(sp.seeded_shuffle(run.splits), train_rows, run.vocab_size, run.best_n)
 
 
+def next_token_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(context, position, token, probability): the stored model as a table of the five likeliest next tokens."""
+    run = _token_run(spark, tables_dir)
+    model = _stored_model(spark, run)
+    counts, contexts = (t.where(F.col("n") == run.best_n).drop("n") for t in (model.ngram_counts, model.context_counts))
+    candidates = ng.candidate_tokens(model.vocabulary).count()
+    return materialize(suggest.suggestions(counts, contexts, candidates), f"{run.run_dir}/suggestions")
+
+
+def suggestion_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(n, positions, known, top1, top5): how often the next token of the test lines is among the suggestions."""
+    run_dir = new_run_dir(spark, "hit-rate")
+    return suggest.hit_rates(ex.write_splits(tj.corpus(spark, tables_dir), run_dir), run_dir)
+
+
+def tune_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(n, smoothing, perplexity, perplexity_at_one, is_best): the best smoothing constant of each order."""
+    run_dir = new_run_dir(spark, "smoothing")
+    splits = ex.write_splits(tj.corpus(spark, tables_dir), run_dir)
+    vocab_size = ng.vocabulary(splits.where(F.col("split") == "train")).count()
+    return smoothing.tune_smoothing(splits, vocab_size, run_dir)
+
+
+def perplexity_across_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(repo, methods, ngrams, vocab_size, unseen, perplexity): each repository under a model of all others."""
+    run_dir = new_run_dir(spark, "across-repos")
+    corpus = tk.tokenize_code(mj.cleaned(spark, tables_dir, ("repo",))).select("repo", "tokens")
+    return transfer.perplexity_across_groups(materialize(corpus, f"{run_dir}/corpus"), "repo")
+
+
 def token_lines_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stripped, non-blank lines written as a 'Method Code' CSV and read back."""
     path = new_run_dir(spark, "token_csv") + "/methods_csv"
