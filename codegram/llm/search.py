@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from codegram.llm.tables import Work, empty_table, map_texts, whole_groups
 from codegram.llm.words import Texts, distinct_words
@@ -201,7 +202,7 @@ def _weights(lists: DataFrame, documents: int) -> dict[str, int]:
     return {r["term"]: math.floor(1000 * math.log((2 * documents + 2) / (2 * r["documents"] + 1))) for r in often}
 
 
-def _search_items(index: DataFrame, items: list, kind: pa.DataType, documents: int, terms: int, k: int) -> DataFrame:
+def _search_items(index: DataFrame, items: list, kind: DataType, documents: int, terms: int, k: int) -> DataFrame:
     """The best documents of each segment for some items of (key, text): (number, item, doc, score)."""
     spark = index.sparkSession
     names, numbers, places, times = term_counts(pa.array([i[1] for i in items], pa.string()))
@@ -242,16 +243,13 @@ def _search_items(index: DataFrame, items: list, kind: pa.DataType, documents: i
                             out.append(more)
                 if rows[0]:
                     number, found, scores = map(np.concatenate, rows)
-                    item = pa.array([ids[n] for n in number.tolist()], kind)
+                    item = pa.array([ids[n] for n in number.tolist()], to_arrow_type(kind))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(number), item, pa.array(found), pa.array(scores)], names=["number", "item", "doc", "score"]
                     )
 
     grouped = lists.repartition("segment").sortWithinPartitions("segment")
-    return grouped.mapInArrow(find, f"number long, item {SQL_NAMES.get(str(kind), 'long')}, doc long, score long")
-
-
-SQL_NAMES = {"string": "string", "int32": "int", "int64": "long"}
+    return grouped.mapInArrow(find, f"number long, item {kind.simpleString()}, doc long, score long")
 
 
 def search(
@@ -284,7 +282,7 @@ def search(
         chosen = dealt.where(F.col("pass") == number).select(item_key, text).collect()
         if not chosen:
             continue
-        best = _search_items(index, [tuple(r) for r in chosen], to_arrow_type(kind), documents, terms, k)
+        best = _search_items(index, [tuple(r) for r in chosen], kind, documents, terms, k)
         order = Window.partitionBy("number").orderBy(F.desc("score"), "doc")
         ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         ranked = ranked.select(F.col("item").alias(item_key), "rank", F.col("doc").alias(doc_key), "score")

@@ -5,7 +5,8 @@ hundred documents as one little-endian array, and where each document ends in
 it.  The ends ascend, so they are stored as an Elias-Fano sequence: the low
 bits of each packed, the high bits as gaps in a bit string.  That takes about
 two bits more than log2(ids / documents) for each document, where a table of
-offsets takes 64, and any end can be read without decoding the others.
+offsets takes 64.  The place of every 256th high bit is stored as well, so that
+any end is found from there without decoding the others.
 
 Segments are Parquet rows.  Spark commits them as a whole, any store that Spark
 reaches can hold them, and a lost task leaves no partial file behind.
@@ -28,25 +29,33 @@ from codegram.llm.tables import map_texts
 from codegram.llm.words import batch_runs, distinct_words
 
 SEGMENT_TOKENS = 1 << 20
+SAMPLE = 256
+#: Bytes of high bits that a search reads at once.
+STEP = 64
 
 
 class EliasFano:
-    """An ascending sequence of non-negative integers, packed."""
+    """An ascending sequence of non-negative integers, packed.
 
-    def __init__(self, count: int, low_bits: int, low: bytes, high: bytes):
-        self.count, self.low_bits, self.low, self.high = count, low_bits, low, high
+    ``sampled`` holds the place of every ``SAMPLE``-th set bit of ``high`` in four bytes.
+    """
+
+    def __init__(self, count: int, low_bits: int, low: bytes, high: bytes, sampled: bytes):
+        self.count, self.low_bits, self.low, self.high, self.sampled = count, low_bits, low, high, sampled
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
         count = len(values)
         if not count:
-            return cls(0, 0, b"", b"")
+            return cls(0, 0, b"", b"", b"")
         low_bits = max(0, int(int(values[-1]) // count).bit_length() - 1)
         places = np.arange(low_bits)
         low = np.packbits(((values[:, None] >> places) & 1).astype(np.uint8).ravel(), bitorder="little")
         high = np.zeros((int(values[-1]) >> low_bits) + count, np.uint8)
-        high[(values >> low_bits) + np.arange(count)] = 1
-        return cls(count, low_bits, low.tobytes(), np.packbits(high, bitorder="little").tobytes())
+        ones = (values >> low_bits) + np.arange(count)
+        high[ones] = 1
+        sampled = ones[::SAMPLE].astype("<u4").tobytes()
+        return cls(count, low_bits, low.tobytes(), np.packbits(high, bitorder="little").tobytes(), sampled)
 
     def _low(self, index: np.ndarray) -> np.ndarray:
         bits = np.frombuffer(self.low, np.uint8)
@@ -54,13 +63,16 @@ class EliasFano:
         return (((bits[at >> 3] >> (at & 7)) & 1).astype(np.int64) << np.arange(self.low_bits)).sum(axis=1)
 
     def select(self, index: int) -> int:
-        """The value at ``index``: find the byte that holds its high bit by counts, then the bit."""
-        high = np.frombuffer(self.high, np.uint8)
-        counts = np.cumsum(np.bitwise_count(high), dtype=np.int64)
-        byte = int(np.searchsorted(counts, index, side="right"))
-        rank = index - (int(counts[byte - 1]) if byte else 0)
-        bit = int(np.flatnonzero(np.unpackbits(high[byte : byte + 1], bitorder="little"))[rank])
-        return ((byte * 8 + bit - index) << self.low_bits) + int(self._low(np.array([index]))[0])
+        """The value at ``index``: count set bits from the sampled place before it, a few bytes at a time."""
+        at = int(np.frombuffer(self.sampled, "<u4")[index // SAMPLE])
+        left, byte = index % SAMPLE, at >> 3
+        skip = at & 7
+        while True:
+            bits = np.unpackbits(np.frombuffer(self.high, np.uint8, min(STEP, len(self.high) - byte), byte), bitorder="little")
+            ones = np.flatnonzero(bits[skip:]) + skip
+            if left < len(ones):
+                return ((byte * 8 + int(ones[left]) - index) << self.low_bits) + int(self._low(np.array([index]))[0])
+            left, byte, skip = left - len(ones), byte + STEP, 0
 
     def values(self) -> np.ndarray:
         """All values."""
@@ -178,10 +190,11 @@ def write_token_file(
                     "low_bits": packed.low_bits,
                     "low": packed.low,
                     "high": packed.high,
+                    "sampled": packed.sampled,
                 }
                 keys = pa.ListArray.from_arrays(pa.array([0, stop - start], pa.int32()), row.pop("keys"))
-                names = ["shard", "before", "tokens", "id_bytes", "ids", "low_bits", "low", "high"]
-                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.binary(), pa.binary()]
+                names = ["shard", "before", "tokens", "id_bytes", "ids", "low_bits", "low", "high", "sampled"]
+                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), *[pa.binary()] * 3]
                 columns = [pa.array([row[n]], k) for n, k in zip(names, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([*columns, keys], names=[*names, "keys"])
                 before += int(own[-1])
@@ -193,15 +206,15 @@ def write_token_file(
     segments = map_texts(
         rows.repartitionByRange("place").sortWithinPartitions("place").select("id", "text"),
         encode,
-        "shard int, before long, tokens long, id_bytes int, ids binary, low_bits int, low binary, high binary, "
+        "shard int, before long, tokens long, id_bytes int, ids binary, low_bits int, low binary, high binary, sampled binary, "
         f"keys array<{kind}>",
         rows=10_000,  # each batch encodes its distinct words once
     )
     segments.write.option("compression", "zstd").parquet(path)
 
 
-def read_token_file(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
-    """Every document of a token file: ``key``, ``start``, ``n_tokens`` and ``ids``.
+def read_token_file(spark: SparkSession, path: str, key: str = "doc_id", keys: list | None = None) -> DataFrame:
+    """Every document of a token file, or those with the given ``keys``: ``key``, ``start``, ``n_tokens`` and ``ids``.
 
     ``start`` is the number of ids in all documents before it; ``ids`` holds its
     ids, the end id included, as little-endian unsigned 32-bit integers.
@@ -211,21 +224,32 @@ def read_token_file(spark: SparkSession, path: str, key: str = "doc_id") -> Data
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = segments.groupBy("shard").agg(F.sum("tokens").alias("tokens"))
     shards = shards.select("shard", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("offset"))
+    if keys is not None:
+        segments = segments.where(F.exists("keys", lambda k: k.isin(keys)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {n: batch.column(n)[i] for n in batch.schema.names}
                 width = row["id_bytes"].as_py()
-                ids = np.frombuffer(row["ids"].as_buffer(), f"<u{width}").astype("<u4")
-                keys = row["keys"].values
-                ends = EliasFano(len(keys), row["low_bits"].as_py(), row["low"].as_py(), row["high"].as_py()).values()
-                starts = np.concatenate(([0], ends[:-1]))
-                bounds = pa.array(np.concatenate((starts, ends[-1:])) * 4, pa.int32())
-                blobs = pa.Array.from_buffers(pa.binary(), len(keys), [None, bounds.buffers()[1], pa.py_buffer(ids)])
+                ids = np.frombuffer(row["ids"].as_buffer(), f"<u{width}")
+                held = row["keys"].values
+                packed = EliasFano(len(held), *[row[n].as_py() for n in ("low_bits", "low", "high", "sampled")])
+                if keys is None:
+                    ends = packed.values()
+                    starts = np.concatenate(([0], ends[:-1]))
+                else:
+                    chosen = np.flatnonzero(pc.is_in(held, pa.array(keys, held.type)).to_numpy(zero_copy_only=False))
+                    held = held.take(pa.array(chosen))
+                    ends = np.array([packed.select(k) for k in chosen.tolist()], np.int64)
+                    starts = np.array([packed.select(k - 1) if k else 0 for k in chosen.tolist()], np.int64)
+                    ids = np.concatenate([ids[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
+                sizes = ends - starts
+                bounds = pa.array(np.concatenate(([0], np.cumsum(sizes))) * 4, pa.int32())
+                blobs = pa.Array.from_buffers(pa.binary(), len(held), [None, bounds.buffers()[1], pa.py_buffer(ids.astype("<u4"))])
                 offset = row["offset"].as_py() + row["before"].as_py()
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(starts + offset), pa.array(ends - starts), blobs],
+                    [held, pa.array(starts + offset), pa.array(sizes), blobs],
                     names=[key, "start", "n_tokens", "ids"],
                 )
 
