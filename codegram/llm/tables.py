@@ -39,10 +39,16 @@ def map_texts(df: DataFrame, function, schema, rows: int = 1000) -> DataFrame:
 
     Spark's own default of 10,000 rows makes batches of tens of megabytes when
     they hold whole texts, in the worker and again in the executor.  The number
-    is a setting of the session, which stays until the next call.
+    is a setting of the session, which stays until the next call.  A worker gives
+    back its unused memory after each task, as it may stand idle afterwards.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     df.sparkSession.conf.set(BATCH_ROWS, rows)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def empty_table(spark, schema: str) -> DataFrame:

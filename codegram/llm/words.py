@@ -52,11 +52,12 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 @cache
 def _usual_powers(base: int) -> np.ndarray:
-    return _powers(base, 2 * CHUNK_BYTES)
+    """The powers that a run of texts needs, kept by the worker in four bytes each."""
+    return _powers(base, CHUNK_BYTES + 1).astype(np.uint32)
 
 
 def _powers_up_to(base: int, count: int) -> np.ndarray:
-    return _usual_powers(base)[:count] if count <= 2 * CHUNK_BYTES else _powers(base, count)
+    return _usual_powers(base)[:count] if count <= CHUNK_BYTES + 1 else _powers(base, count)
 
 
 class Texts:
