@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from codegram.llm.tables import Work, broadcast_up_to, empty_table, map_texts
 from codegram.llm.words import Texts, shingle_hashes, text_runs
@@ -102,11 +103,13 @@ def benchmark_matches(
     with the most shingles in the same place as in the item.  Items are taken to the
     tasks in passes of bounded size.  Texts that are null or have fewer words
     than a shingle match nothing, on either side.  Repeated documents or items
-    give a row for each pair; null keys stay null.
+    give a row for each pair; null keys stay null.  If both keys have the same
+    name, that of the item gets ``benchmark_`` before it.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("text"))
     kinds = [frame.schema[c].dataType.simpleString() for frame, c in ((rows, "id"), (items, "item"))]
+    item_type = to_arrow_type(items.schema["item"].dataType)
     schema = f"id {kinds[0]}, item {kinds[1]}, first_word long, n_words long, similarity double"
 
     def one_pass(index: ItemIndex) -> DataFrame:
@@ -127,7 +130,7 @@ def benchmark_matches(
                         row = batch.column("id")[part.start + doc].as_py()
                         out += [(row, index.keys[i], w, int(index.sizes[i]), s) for i, (s, w) in found.items()]
                 names = ["id", "item", "first_word", "n_words", "similarity"]
-                types = [batch.schema.field("id").type, None, pa.int64(), pa.int64(), pa.float64()]
+                types = [batch.schema.field("id").type, item_type, pa.int64(), pa.int64(), pa.float64()]
                 if out:
                     columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), types, strict=True)]
                     yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -140,11 +143,21 @@ def benchmark_matches(
         index = ItemIndex(block, width)
         if index.keys:
             found = found.union(one_pass(index))
-    return found.withColumnsRenamed({"id": key, "item": item_key})
+    return found.toDF(key, item_key if item_key != key else f"benchmark_{item_key}", *found.columns[2:])
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found."""
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text", **options
+) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item is found.
+
+    Whether a row goes depends on its text alone: keys may be null or repeated,
+    equal texts share their fate, and a null text stays.  Without benchmark
+    items every row stays.
+    """
     work = Work(docs.sparkSession, "decontaminated")
-    found = work.keep(benchmark_matches(docs, benchmark, key, **options).select(key).distinct())
-    return docs.join(broadcast_up_to(found, BROADCAST_BYTES), key, "left_anti").select(*docs.columns)
+    texts = docs.select(F.sha2(text, 256).alias("digest"), F.col(text).alias("text"))
+    items = benchmark.select(F.lit(0).alias("item_id"), F.col(item_text).alias("text"))
+    found = work.keep(benchmark_matches(texts, items, "digest", **options).select("digest").distinct())
+    held = broadcast_up_to(found, BROADCAST_BYTES, "digest")
+    return docs.join(held, F.sha2(docs[text], 256) == held["digest"], "left_anti")
