@@ -46,3 +46,7 @@ def test_draws_are_the_same_with_many_contexts(spark, monkeypatch):
     monkeypatch.setattr(clustered, "FEW_KEYS", 2)
     assert sorted(gen.generate_steps(prompts, counts, candidates, 2, max_tokens=3).collect()) == few
     assert len({r["token"] for r in few}) == 7
+
+
+def test_many_keys_are_not_looked_up_one_by_one(spark):
+    assert clustered.few_keys(spark.range(800), "id") is None

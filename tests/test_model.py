@@ -331,3 +331,18 @@ def test_context_filter_changes_no_perplexity(spark, monkeypatch, words, exact_k
                 context = tuple(pad[p - n + 1 : p])
                 logs.append(math.log((counts.get((context, pad[p]), 0) + 1) / (totals.get(context, 0) + size)))
         assert got[n] == (len(logs), pytest.approx(math.exp(-sum(logs) / len(logs))))
+
+
+@pytest.mark.parametrize("prompts_at_once", [0, 1 << 20])
+def test_contexts_of_many_successors_are_counted_in_blocks(spark, monkeypatch, prompts_at_once):
+    monkeypatch.setattr(gen, "TOKENS_PER_BLOCK", 3)
+    monkeypatch.setattr(gen, "BROADCAST_PROMPTS", prompts_at_once)
+    train = [[t, "m"] for t in "abcdefgh" for _ in range(ord(t) % 3 + 1)]
+    prompts = [(i, []) for i in range(40)]
+    train_df = corpus(spark, train)
+    steps = gen.generate_steps(
+        spark.createDataFrame(prompts, "test_index int, prompt array<string>"),
+        score.keyed_counts(train_df, [3]), ng.candidate_tokens(ng.vocabulary(train_df)), 3, max_tokens=2,
+    )
+    got = {(r["test_index"], r["step"]): (r["token"], pytest.approx(r["probability"])) for r in steps.collect()}
+    assert got == sequential_completions(train, prompts, 3, 2)
