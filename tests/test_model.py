@@ -2,6 +2,8 @@
 
 import hashlib
 import math
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -346,3 +348,22 @@ def test_contexts_of_many_successors_are_counted_in_blocks(spark, monkeypatch, p
     )
     got = {(r["test_index"], r["step"]): (r["token"], pytest.approx(r["probability"])) for r in steps.collect()}
     assert got == sequential_completions(train, prompts, 3, 2)
+
+
+def test_in_sample_sweep_shuffles_contexts_of_long_orders_once(spark):
+    train = [["a", "b", "c", "a", "b", "c", "d"], ["a", "b", "c", "a", "b"], ["d"], []]
+    long = score.sweep_in_sample(corpus(spark, train), 4, [5, 7, 10])
+    plan = long._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan
+    assert not re.search(r"hashpartitioning\([^)]*ctx#", plan)
+    found = score.sweep_in_sample(corpus(spark, train), 4, [3, 5, 7, 10])
+    for row in found.collect():
+        n, grams, contexts = row["n"], Counter(), Counter()
+        for tokens in train:
+            pad = ["<s>"] * (n - 1) + tokens + ["</s>"]
+            for p in range(n - 1, len(pad)):
+                grams[tuple(pad[p - n + 1 : p + 1])] += 1
+                contexts[tuple(pad[p - n + 1 : p])] += 1
+        logs = sum(c * math.log((c + 1) / (contexts[g[:-1]] + 4)) for g, c in grams.items())
+        assert row["ngrams"] == sum(grams.values())
+        assert row["perplexity"] == pytest.approx(math.exp(-logs / sum(grams.values())), rel=1e-9)
