@@ -169,7 +169,8 @@ def _rare_nodes(work: Work, docs: DataFrame, classes: DataFrame, roots: DataFram
     one even earlier.  So the sets that hold a shingle early are a group, unless
     they are all linked already.  A group that is too large is cut into blocks,
     and the few sets that matter go to all of them: those outside the group's
-    largest component, or else those that can be the smaller set of a pair.
+    largest component, or else those that can be the smaller set of a pair.  If
+    both are many, every two blocks meet instead.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,12 +211,13 @@ def _rare_nodes(work: Work, docs: DataFrame, classes: DataFrame, roots: DataFram
     blocks = F.ceil(F.greatest(F.col("rows") / half, F.col("weight") * 2 / NODE_SHINGLES))
     fits = (F.col("rows") <= NODE_ROWS) & (F.col("weight") <= NODE_SHINGLES)
     groups = groups.where("outside > 0 and smallest > 0").withColumn("blocks", F.when(fits, 1).otherwise(blocks))
-    some = F.pmod(F.xxhash64("id"), F.greatest("smallest", F.lit(1))) < half
-    everywhere = F.when(F.col("outside") <= half, F.col("root") != F.col("main")).otherwise(F.col("smaller") & some)
+    everywhere = F.when(F.col("outside") <= half, F.col("root") != F.col("main")).otherwise(F.col("smaller"))
+    in_pairs = (F.col("blocks") > 1) & (F.col("outside") > half) & (F.col("smallest") > half)
     block = F.pmod(F.xxhash64("id"), "blocks")
     all_blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    pairs = F.transform(all_blocks, lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))
     nodes = placed.join(groups.select("shingle", "main", "outside", "smallest", "blocks"), "shingle").select(
-        "shingle", "id", F.explode(F.when(everywhere, all_blocks).otherwise(F.array(block))).alias("block")
+        "shingle", "id", F.explode(F.when(in_pairs, pairs).when(everywhere, all_blocks).otherwise(F.array(block))).alias("block")
     )
     nodes = work.keep(nodes.select(F.xxhash64("shingle", "block").alias("node"), "id"))
     members = F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members")

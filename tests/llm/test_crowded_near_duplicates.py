@@ -63,3 +63,22 @@ def test_no_link_is_lost_in_crowded_nodes(spark, texts, monkeypatch, rows, shing
     expected = components(texts)
     assert len(set(expected.values())) > 50
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+
+
+def test_every_pair_meets_where_no_text_is_linked_yet(spark, monkeypatch):
+    """Pairs of texts made of parts that more texts share than a node holds."""
+    monkeypatch.setattr(near_dups, "NODE_ROWS", 8)
+    rng = random.Random(5)
+    texts = []
+    for _ in range(40):
+        words = [f"w{slot}-{side}-{k}" for slot in range(12) for side in [rng.randrange(2)] for k in range(10)]
+        texts += [" ".join([*words, end]) for end in ("x", "y")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    classes = near_dups._describe(docs, WIDTH).select("id", "d1")
+    roots = spark.createDataFrame([], "id long, root long")
+    nodes = near_dups._rare_nodes(near_dups.Work(spark, "rare"), docs, classes, roots, WIDTH, 95)
+    held = {}
+    for row in nodes.collect():
+        held.setdefault(row["id"], set()).add(row["node"])
+    apart = [k for k in range(0, len(texts), 2) if not held.get(k, set()) & held.get(k + 1, set())]
+    assert apart == []
