@@ -34,3 +34,16 @@ def test_long_orders_are_shuffled_once(spark, capsys):
     for table in tables:
         table.explain()
         assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_contexts_are_summed_where_their_ngrams_were_counted(spark, capsys):
+    orders = [3, 5, 10]
+    for n, counts in zip(orders, ng.ngram_counts_by_order(corpus(spark), orders), strict=True):
+        found = ng.context_counts(counts)
+        if n > ng.NEAR_ITEMS:
+            found.explain()
+            assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+        own = Counter()
+        for (_, context, _), number in expected(n).items():
+            own[context] += number
+        assert {tuple(r["context"]): r["context_count"] for r in found.collect()} == own
