@@ -17,14 +17,22 @@ from codegram.operators import ngrams as ng
 from codegram.functions.javalex import java_tokens, strip_java_comments
 from codegram.functions.text import collapse_ws
 from codegram.plans import experiment as ex
-from codegram.session import new_run_dir
+from codegram.session import materialize, new_run_dir
 from codegram.sources.tables import read_methods
 
+#: About how many methods one task splits into tokens.
+LEXED_ROWS = 20_000
+
 
 def methods(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return tk.spread(read_methods(spark, tables_dir, *(columns or ("method_id", "code"))))
 
 
+def dealt(rows: DataFrame) -> DataFrame:
+    """Methods in even tasks of about ``LEXED_ROWS`` at most, as splitting them into tokens takes long."""
+    return rows.repartition(max(rows.count() // LEXED_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism * 2))
+
+
 def dedup_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(method_id, code): the first row of each exact code string."""
     return cl.dedup_exact(methods(spark, tables_dir))
@@ -100,7 +108,8 @@ def duplicate_code_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_in_sample_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(n, ngrams, vocab_size, perplexity): training perplexity on all methods with code."""
-    corpus = tk.tokenize_code(cl.drop_null_code(methods(spark, tables_dir)))
+    tokenized = tk.tokenize_code(cl.drop_null_code(dealt(read_methods(spark, tables_dir)))).select("tokens")
+    corpus = materialize(tokenized, f"{new_run_dir(spark, 'in-sample-code')}/corpus")
     vocab_size = ng.vocabulary(corpus).count()
     return score.sweep_in_sample(corpus, vocab_size)
 
