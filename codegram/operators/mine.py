@@ -22,6 +22,8 @@ from codegram.operators import revisions as rv
 from codegram.operators.javascan import Rejected, method_spans
 from codegram.sources.tables import read_if_written
 
+#: Files that a Python worker holds at a time, whatever the size of its task.
+BATCH_FILES = 500
 METHOD_SCHEMA = "method_ord int, method_name string, code string, error string"
 
 # The scanner is plain Python on the standard library.  Pickling its module by
@@ -66,13 +68,16 @@ def extract_methods(
     ``spread`` the rows are round-robined first so that a hot repository or
     a few huge files do not pile into the tasks that happened to read them;
     input from :func:`java_revisions` is already spread by its dedup shuffle
-    and is scanned where it lies.
+    and is scanned where it lies.  The session's Arrow batch size is set to
+    ``BATCH_FILES``, as batches of thousands of whole files, with the methods
+    found in them, take gigabytes in every worker.
     """
     if span not in ("whole", "lines"):
         raise ValueError("span must be 'whole' or 'lines'")
     src = revisions.select("rev_id", *carry, "source")
     if spread:
         src = src.repartition(partitions or scan_partitions(revisions.sparkSession))
+    revisions.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_FILES)
     carried = "".join(f"{name} {src.schema[name].dataType.simpleString()}, " for name in carry)
     return src.mapInPandas(_extract_batches(span, carry, keep_all), f"rev_id long, {carried}{METHOD_SCHEMA}")
 
