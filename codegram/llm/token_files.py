@@ -29,6 +29,10 @@ from codegram.llm.tables import map_texts
 from codegram.llm.words import batch_runs, distinct_words
 
 SEGMENT_TOKENS = 1 << 20
+#: The most documents, and about the most bytes of text, that a task encodes at once.  Their words and ids take
+#: some ten times as much memory as the text.
+ENCODED_ROWS = 4_000
+ENCODED_BYTES = 1 << 23
 SAMPLE = 256
 #: Bytes of high bits that a search reads at once.
 STEP = 64
@@ -171,7 +175,7 @@ def write_token_file(
         tokenizer = Tokenizer.from_str(definition)
         kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         shard, before = TaskContext.get().partitionId(), 0
-        for batch in batch_runs(batches, "text"):
+        for batch in batch_runs(batches, "text", ENCODED_BYTES):
             ids, sizes = encode_texts(tokenizer, batch.column("text"), end_id)
             ends = np.cumsum(sizes)
             start = 0
@@ -208,7 +212,7 @@ def write_token_file(
         encode,
         "shard int, before long, tokens long, id_bytes int, ids binary, low_bits int, low binary, high binary, sampled binary, "
         f"keys array<{kind}>",
-        rows=10_000,  # each batch encodes its distinct words once
+        rows=ENCODED_ROWS,  # each batch encodes its distinct words once
     )
     segments.write.option("compression", "zstd").parquet(path)
 
